@@ -64,6 +64,7 @@ class RunResult:
     partition_columns: tuple[str, ...]
     schemas: dict
     written: dict
+    plan: RunPlan | None = None
 
     def path(self, output: str) -> str:
         return output_path(self.root, output)
@@ -132,6 +133,7 @@ def run_quality(
     overwrite: str = STATIC,
     skip_empty_duplicates: bool = False,
     hot_share: float = DEFAULT_HOT_SHARE,
+    keep_cached: bool = False,
 ) -> RunResult:
     """Run the whole job on ``df`` and write ``status/``, ``duplicate/`` and ``non_duplicate/`` under ``out_root``.
 
@@ -139,6 +141,8 @@ def run_quality(
     only the partitions of this run date and keeps earlier dates.  With
     ``skip_empty_duplicates`` an empty duplicate side writes nothing (leaving
     any earlier folder in place); by default it is written, so stale rows go.
+    With ``keep_cached`` the persisted intermediates stay cached so that the
+    returned plan's outputs can be read again without recomputation.
     """
     stamp = run_date_text(spark, run_date)
     plan = plan_run(df, keys=keys, rule_set=rule_set, run_date=stamp, fields=fields, hot_share=hot_share)
@@ -161,9 +165,10 @@ def run_quality(
             write_partitioned(out, output_path(out_root, name), parts, overwrite=overwrite)
             written[name] = True
     finally:
-        plan.stats.unpersist()
-        plan.distinct.unpersist()
-    return RunResult(table_name, stamp, out_root, parts, schemas, written)
+        if not keep_cached:
+            plan.stats.unpersist()
+            plan.distinct.unpersist()
+    return RunResult(table_name, stamp, out_root, parts, schemas, written, plan)
 
 
 def count_written(spark: SparkSession, result: RunResult) -> dict[str, int]:
