@@ -86,6 +86,19 @@ def hot_split_join(
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
 
+    if not null_safe:
+        # A NULL key can never match: such rows skip the join instead of all
+        # hashing to one shuffle partition.
+        any_null = reduce(lambda a, b: a | b, [col(k).isNull() for k in keys])
+        matched = hot_split_join(
+            big.where(~any_null), per_key, keys, how=how, weight=weight, hot_share=hot_share, null_safe=True
+        )
+        if how == "inner":
+            return matched
+        extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in per_key.schema.fields if f.name not in keys]
+        unmatched = big.where(any_null).select(*[col(c) for c in big.columns], *extra)
+        return matched.unionByName(unmatched)
+
     if weight is not None:
         total = per_key.agg(F.sum(col(weight))).scalar()
         is_hot = col(weight) > total * F.lit(hot_share)
