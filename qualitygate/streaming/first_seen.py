@@ -1,0 +1,41 @@
+"""Emit each key once, with its earliest row, however late its copies land.
+
+Per key the state holds one flag.  In the micro-batch where a key first
+appears, its rows are sorted by the order columns and the first is emitted;
+later rows of the key are dropped.  Keys are hash-partitioned, so state and
+work spread over the cluster; state lives in the checkpoint.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def _emit_first(order: Sequence[str]):
+    order = list(order)
+
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        state.update((True,))
+        yield rows.sort_values(order, kind="mergesort").head(1)
+
+    return step
+
+
+def first_seen(stream: DataFrame, key_columns: Sequence[str], order_columns: Sequence[str]) -> DataFrame:
+    """The first row (by ``order_columns``) of every key of ``stream``, emitted once in append mode."""
+    return stream.groupBy(*key_columns).applyInPandasWithState(
+        _emit_first(order_columns),
+        stream.schema,
+        "seen boolean",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
