@@ -34,10 +34,11 @@ from qualitygate.functions.records import record_struct
 from qualitygate.functions.rules import col
 from qualitygate.operators.skew import DEFAULT_HOT_SHARE, hot_split_join
 
-VERSIONS = "_versions"
-FIRST = "_first"
-IS_FIRST = "_is_first"
+VERSIONS = "__qg_versions"
+FIRST = "__qg_first"
+IS_FIRST = "__qg_is_first"
 SIDE = "side"
+TAG = "__qg_side"
 UNIQUE, DUPLICATE = "unique", "duplicate"
 
 # Records of one key numbered in one window partition at most; larger keys are
@@ -46,7 +47,7 @@ ROWS_PER_NUMBERING_BUCKET = 1 << 20
 
 
 def group_key_names(keys: Sequence[str]) -> list[str]:
-    return [f"_gk{i}" for i in range(len(keys))]
+    return [f"__qg_k{i}" for i in range(len(keys))]
 
 
 def group_key_columns(keys: Sequence[str]) -> list[Column]:
@@ -71,12 +72,12 @@ def distinct_records(df: DataFrame, fields: Sequence[str] | None = None) -> Data
 def key_versions(distinct: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Per key group: the number of distinct records and the first record (a struct).
 
-    Input must already be distinct.  Columns: ``_gk0..``, ``_versions``, ``_first``.
+    Input must already be distinct.  Columns: the group keys, ``VERSIONS`` and ``FIRST``.
     """
     return (
-        distinct.select(*group_key_columns(keys), record_struct(fields).alias("__rec"))
+        distinct.select(*group_key_columns(keys), record_struct(fields).alias("__qg_rec"))
         .groupBy(*group_key_names(keys))
-        .agg(F.count(F.lit(1)).alias(VERSIONS), F.min("__rec").alias(FIRST))
+        .agg(F.count(F.lit(1)).alias(VERSIONS), F.min("__qg_rec").alias(FIRST))
     )
 
 
@@ -120,9 +121,9 @@ def tag_records(
     fields: Sequence[str],
     hot_share: float = DEFAULT_HOT_SHARE,
 ) -> DataFrame:
-    """Every distinct record with its key's ``_versions``, ``_is_first`` and ``side``.
+    """Every distinct record with its key's ``VERSIONS``, ``IS_FIRST`` and the side tag ``TAG``.
 
-    Also keeps the group-key columns ``_gk0..`` for callers that number records.
+    Also keeps the group-key columns for callers that number records.
     """
     gk = group_key_names(keys)
     stats = key_versions(distinct, keys, fields)
@@ -136,7 +137,7 @@ def tag_records(
         *[col(g) for g in gk],
         F.col(VERSIONS),
         is_first.alias(IS_FIRST),
-        F.when(unique, F.lit(UNIQUE)).otherwise(F.lit(DUPLICATE)).alias(SIDE),
+        F.when(unique, F.lit(UNIQUE)).otherwise(F.lit(DUPLICATE)).alias(TAG),
     )
 
 
@@ -149,7 +150,7 @@ def split_duplicates(
     """Every distinct record once with ``side`` = ``unique`` or ``duplicate``."""
     fields = list(fields or distinct.columns)
     tagged = tag_records(distinct, keys, fields, hot_share)
-    return tagged.select(*[col(c) for c in distinct.columns], F.col(SIDE))
+    return tagged.select(*[col(c) for c in distinct.columns], F.col(TAG).alias(SIDE))
 
 
 def duplicate_records(
@@ -161,7 +162,7 @@ def duplicate_records(
     """The duplicate side: every record of repeated keys and all but the first NULL-key record."""
     fields = list(fields or distinct.columns)
     tagged = tag_records(distinct, keys, fields, hot_share)
-    return tagged.where(F.col(SIDE) == DUPLICATE).select(*[col(c) for c in distinct.columns])
+    return tagged.where(F.col(TAG) == DUPLICATE).select(*[col(c) for c in distinct.columns])
 
 
 def surplus_per_key(
@@ -200,24 +201,24 @@ def number_within_key(
 
     n_buckets = F.greatest(F.lit(1), F.ceil(F.col(VERSIONS) / F.lit(rows_per_bucket)))
     rest = tagged.where(~F.col(IS_FIRST)).withColumn(
-        "__b", F.pmod(F.xxhash64(*[col(f) for f in fields]), n_buckets)
+        "__qg_b", F.pmod(F.xxhash64(*[col(f) for f in fields]), n_buckets)
     )
     order = [col(f).asc_nulls_first() for f in fields]
-    rest = rest.withColumn("__lrn", F.row_number().over(Window.partitionBy(*gk, "__b").orderBy(*order)))
+    rest = rest.withColumn("__qg_lrn", F.row_number().over(Window.partitionBy(*gk, "__qg_b").orderBy(*order)))
 
-    sizes = rest.groupBy(*gk, "__b").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*gk).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rest.groupBy(*gk, "__qg_b").agg(F.count(F.lit(1)).alias("__qg_n"))
+    before = Window.partitionBy(*gk).orderBy("__qg_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        *[col(g).alias(f"__o{i}") for i, g in enumerate(gk)],
-        F.col("__b").alias("__ob"),
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"),
+        *[col(g).alias(f"__qg_o{i}") for i, g in enumerate(gk)],
+        F.col("__qg_b").alias("__qg_ob"),
+        F.coalesce(F.sum("__qg_n").over(before), F.lit(0)).alias("__qg_off"),
     )
     cond = reduce(
         lambda a, b: a & b,
-        [col(g).eqNullSafe(col(f"__o{i}")) for i, g in enumerate(gk)] + [F.col("__b") == F.col("__ob")],
+        [col(g).eqNullSafe(col(f"__qg_o{i}")) for i, g in enumerate(gk)] + [F.col("__qg_b") == F.col("__qg_ob")],
     )
     numbered = rest.join(offsets, cond, "inner").select(
-        *out_cols, (F.lit(1) + F.col("__off") + F.col("__lrn")).cast("int").alias("rn")
+        *out_cols, (F.lit(1) + F.col("__qg_off") + F.col("__qg_lrn")).cast("int").alias("rn")
     )
     return firsts.unionByName(numbered)
 
