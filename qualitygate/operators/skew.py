@@ -26,6 +26,8 @@ from qualitygate.functions.rules import col
 
 # Keys above this share of the rows are joined by broadcast; fewer than 1000 keys qualify.
 DEFAULT_HOT_SHARE = 0.001
+HOT = "__qg_hot"
+FOUND = "__qg_found"
 
 
 def _equal(left: Sequence[str], right: Sequence[str], null_safe: bool) -> Column:
@@ -102,20 +104,29 @@ def hot_split_join(
     if weight is not None:
         total = per_key.agg(F.sum(col(weight))).scalar()
         is_hot = col(weight) > total * F.lit(hot_share)
-        hot_per_key = per_key.where(is_hot)
+        hot_per_key = per_key.where(is_hot).withColumn(FOUND, F.lit(True))
         cold_per_key = per_key.where(~is_hot)
-        hot_key_df = hot_per_key.select(*[col(k) for k in keys])
     else:
         hot_key_df = hot_keys(big, keys, hot_share)
-        hot_per_key = restrict_to_keys(per_key, hot_key_df, keys, "left_semi", null_safe)
+        found = restrict_to_keys(per_key, hot_key_df, keys, "left_semi", null_safe).withColumn(FOUND, F.lit(True))
+        # Every hot key gets a row, also when ``per_key`` lacks it; both sides are bounded.
+        hk, hk_names = _aliased_keys(hot_key_df, keys, "__hk")
+        hot_per_key = hk.join(F.broadcast(found), _equal(hk_names, keys, null_safe), "left").drop(*keys)
+        hot_per_key = hot_per_key.select(
+            *[col(n).alias(k) for n, k in zip(hk_names, keys)], *[c for c in found.columns if c not in keys]
+        )
         cold_per_key = restrict_to_keys(per_key, hot_key_df, keys, "left_anti", null_safe)
 
-    hot_rows = restrict_to_keys(big, hot_key_df, keys, "left_semi", null_safe)
-    cold_rows = restrict_to_keys(big, hot_key_df, keys, "left_anti", null_safe)
-
-    hot_pk, names = _aliased_keys(hot_per_key, keys, "__pk")
+    # One pass over ``big``: a broadcast left join attaches the hot keys' rows
+    # and marks them; only unmarked rows go on to the shuffle join.
+    hot_pk, names = _aliased_keys(hot_per_key.withColumn(HOT, F.lit(True)), keys, "__pk")
     cold_pk, _ = _aliased_keys(cold_per_key, keys, "__pk")
     cond = _equal(keys, names, null_safe)
-    hot_part = hot_rows.join(F.broadcast(hot_pk), cond, how)
+    marked = big.join(F.broadcast(hot_pk), cond, "left")
+    hot_part = marked.where(F.col(HOT).isNotNull())
+    if how == "inner":
+        hot_part = hot_part.where(F.col(FOUND).isNotNull())
+    hot_part = hot_part.drop(HOT, FOUND)
+    cold_rows = marked.where(F.col(HOT).isNull()).select(*[col(c) for c in big.columns])
     cold_part = cold_rows.join(cold_pk, cond, how)
     return hot_part.unionByName(cold_part).drop(*names)

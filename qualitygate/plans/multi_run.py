@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualitygate.functions.records import run_date_text
-from qualitygate.operators.status_views import any_no
 from qualitygate.plans.common import CHECK_TARGET, FEED_RUN_DATE, RULE_SPEC
 from qualitygate.plans.quality_run import DUPLICATE, NON_DUPLICATE, OUTPUTS, STATUS, run_quality
 from qualitygate.sources.parquet import write_partitioned
@@ -169,13 +168,7 @@ def run_targets(
             partition_columns=t.partition_columns,
             run_date=stamp,
         )
-        status = result.read(spark, STATUS)
-        counts = {
-            STATUS: status.count(),
-            DUPLICATE: result.read(spark, DUPLICATE).count(),
-            NON_DUPLICATE: result.read(spark, NON_DUPLICATE).count(),
-            "invalid": status.where(any_no(rule_set)).count(),
-        }
+        counts = result.counts
         outcomes.append(TargetOutcome(t, COMPLETED, counts=counts, root=roots[t.table_name]))
 
     report_rows = [

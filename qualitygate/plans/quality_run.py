@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualitygate.functions.records import RUN_DATE_COLUMN, run_date_text
-from qualitygate.functions.rules import col
+from qualitygate.functions.rules import any_invalid, col
 from qualitygate.operators import duplicates as D
 from qualitygate.operators.skew import DEFAULT_HOT_SHARE
 from qualitygate.operators.validate import validate_table
@@ -65,6 +65,7 @@ class RunResult:
     schemas: dict
     written: dict
     plan: RunPlan | None = None
+    counts: dict | None = None
 
     def path(self, output: str) -> str:
         return output_path(self.root, output)
@@ -164,13 +165,34 @@ def run_quality(
                 continue
             write_partitioned(out, output_path(out_root, name), parts, overwrite=overwrite)
             written[name] = True
+        counts = run_counts(plan, keys, rule_set, [f for f in plan.non_duplicate.columns if f != RUN_DATE_COLUMN])
     finally:
         if not keep_cached:
             plan.stats.unpersist()
             plan.distinct.unpersist()
-    return RunResult(table_name, stamp, out_root, parts, schemas, written, plan)
+    return RunResult(table_name, stamp, out_root, parts, schemas, written, plan, counts)
 
 
 def count_written(spark: SparkSession, result: RunResult) -> dict[str, int]:
     """Rows per written output, read back from the files (Parquet footers only)."""
     return {name: result.read(spark, name).count() for name in OUTPUTS if result.written.get(name)}
+
+
+def run_counts(plan: RunPlan, keys: Sequence[str], rule_set: RuleSet, fields: Sequence[str]) -> dict[str, int]:
+    """Unique, duplicate and invalid rows of a run in one aggregation over its key statistics.
+
+    Unique records are the first record of single-version keys and of the
+    NULL key; every other distinct record is a duplicate.
+    """
+    null_key = col(D.group_key_names(keys)[0]).isNull()
+    unique = null_key | (F.col(D.VERSIONS) == 1)
+    firsts = plan.stats.select(
+        unique.alias("__u"), F.col(D.VERSIONS), *[F.col(D.FIRST).getField(f).alias(f) for f in fields]
+    )
+    row = firsts.agg(
+        F.sum(F.col("__u").cast("long")).alias("u"),
+        F.sum(D.VERSIONS).alias("d"),
+        F.sum((F.col("__u") & any_invalid(rule_set)).cast("long")).alias("i"),
+    ).first()
+    u, total, i = int(row["u"] or 0), int(row["d"] or 0), int(row["i"] or 0)
+    return {STATUS: u, NON_DUPLICATE: u, DUPLICATE: total - u, "invalid": i}
