@@ -8,7 +8,7 @@ from qualitygate.operators.validate import failed_field_list, validate_pass_fail
 from qualitygate.spec import KNOWN_RULES, FieldSpec, RuleSet, RuleSetError
 
 # One row per value of the truth table: (case, value, passes per rule, verdict, reasons).
-NBSP = " "
+NBSP = "\u00a0"
 TRUTH = [
     (1, "abc", (True, True, True, True), "Yes", None),
     (2, None, (False, None, None, None), "No", ["isNotNull"]),
@@ -112,7 +112,7 @@ def test_validation_has_no_python_and_no_shuffle(values):
     assert "Exchange" not in plan
 
 
-def test_rule_set_from_reference_json_layout():
+def test_rule_set_from_json_layout():
     text = """{"validationFields": {"employee": [
         {"name": "id", "validationRule": ["isNotNull"], "errorMessage": "m", "dataType": "string", "flag": true},
         {"name": "x", "validationRule": ["other"], "errorMessage": "m", "dataType": "string", "flag": false}]}}"""
