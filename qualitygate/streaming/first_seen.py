@@ -1,8 +1,9 @@
 """Emit each key once, with its earliest row, however late its copies land.
 
 Per key the state holds one flag.  In the micro-batch where a key first
-appears, its rows are sorted by the order columns and the first is emitted;
-later rows of the key are dropped.  Keys are hash-partitioned, so state and
+appears, the row that comes first by the order columns is emitted (kept as a
+running minimum over the key's Arrow batches); later rows of the key are
+dropped.  Keys are hash-partitioned, so state and
 work spread over the cluster; state lives in the checkpoint.
 """
 
@@ -23,9 +24,22 @@ def _emit_first(order: Sequence[str]):
             for _ in batches:
                 pass
             return
-        rows = pd.concat(list(batches), ignore_index=True)
+        # Keep only the best row so far: memory stays constant however many
+        # rows of one key a micro-batch carries.
+        best = None
+        for chunk in batches:
+            if len(chunk) == 0:
+                continue
+            candidate = chunk.sort_values(order, kind="mergesort").head(1)
+            if best is None:
+                best = candidate
+            else:
+                pair = pd.concat([best, candidate], ignore_index=True)
+                best = pair.sort_values(order, kind="mergesort").head(1)
+        if best is None:
+            return
         state.update((True,))
-        yield rows.sort_values(order, kind="mergesort").head(1)
+        yield best
 
     return step
 
