@@ -7,6 +7,7 @@ the shuffle carries distinct pairs, not rows.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,18 +87,24 @@ def padded_key_collisions(df: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def conflict_groups(feed: DataFrame, fields: Sequence[str], key: str = "id") -> DataFrame:
-    """Per non-NULL key with two or more distinct records: versions, lines, files, first and last landing."""
+def conflict_groups(feed: DataFrame, fields: Sequence[str], key: str | Sequence[str] = "id") -> DataFrame:
+    """Per key with two or more distinct records: versions, lines, files, first and last landing.
+
+    Keys with a NULL part are left out.  Both per-key tables hold one row per
+    key, so the final join carries no hot key.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    present = reduce(lambda a, b: a & b, [col(k).isNotNull() for k in keys])
     distinct = D.distinct_records(feed, fields)
     versions = (
-        distinct.where(col(key).isNotNull())
-        .groupBy(col(key).alias(key))
+        distinct.where(present)
+        .groupBy(*[col(k) for k in keys])
         .agg(F.count(F.lit(1)).cast("bigint").alias("versions"))
         .where(F.col("versions") >= 2)
     )
     lines = (
-        feed.where(col(key).isNotNull())
-        .groupBy(col(key).alias("__k"))
+        feed.where(present)
+        .groupBy(*[col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("lines"),
             F.countDistinct("src_file").cast("bigint").alias("files"),
@@ -105,9 +112,9 @@ def conflict_groups(feed: DataFrame, fields: Sequence[str], key: str = "id") ->
             F.max("landed_at").alias("last_landed"),
         )
     )
-    # Both sides hold one row per key, so no key is hot in this join.
-    return versions.join(lines, col(key) == F.col("__k"), "inner").select(
-        key, "versions", "lines", "files", "first_landed", "last_landed"
+    cond = reduce(lambda a, b: a & b, [col(k) == F.col(f"__k{i}") for i, k in enumerate(keys)])
+    return versions.join(lines, cond, "inner").select(
+        *keys, "versions", "lines", "files", "first_landed", "last_landed"
     )
 
 

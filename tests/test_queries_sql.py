@@ -8,6 +8,7 @@ from compare import assert_same_bag
 from qualitygate.plans import (
     identity_queries,
     multi_run,
+    payroll_queries,
     report_queries,
     rule_queries,
     run_queries,
@@ -68,6 +69,9 @@ CASES = [
     (report_queries.hot_keys_top20, report_queries.HOT_KEYS_SQL),
     (identity_queries.id_alias_components, identity_queries.ALIAS_COMPONENTS_SQL),
     (upsert_queries.employee_current_upsert, upsert_queries.CURRENT_EMPLOYEE_SQL),
+    (payroll_queries.payroll_period_quality_trend, payroll_queries.PERIOD_TREND_SQL),
+    (payroll_queries.payroll_field_value_profile, payroll_queries.PAYROLL_PROFILE_SQL),
+    (payroll_queries.payroll_key_conflict_groups, payroll_queries.PAYROLL_CONFLICTS_SQL),
 ]
 
 
