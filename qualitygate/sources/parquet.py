@@ -91,7 +91,12 @@ def register_external_table(
     visible.  Returns the table.
     """
     full = text_partition_schema(schema, partition_columns)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        # Only an external registration is replaced; dropping it keeps its files.
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {kind} table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
     if partition_columns:
         _create_partitioned(spark, name, path, full, partition_columns)
         spark.catalog.recoverPartitions(name)

@@ -32,6 +32,7 @@ from qualitygate.functions.rules import any_invalid, col
 from qualitygate.operators import duplicates as D
 from qualitygate.operators.skew import hot_split_join
 from qualitygate.operators.validate import validate_table
+from qualitygate.sources.parquet import write_partitioned
 from qualitygate.spec import RuleSet
 from qualitygate.streaming.first_seen import first_seen
 from qualitygate.streaming.landing import landing_stream, run_until_caught_up
@@ -248,3 +249,23 @@ def current_duplicates(
     null_key = F.col(gk[0]).isNull()
     dup = (~null_key & (F.col(D.VERSIONS) > 1)) | (null_key & ~is_first)
     return tagged.where(dup).select(*[col(f) for f in fields], F.lit(run_date).alias(RUN_DATE_COLUMN))
+
+
+def publish_current(
+    spark: SparkSession,
+    out_root: str,
+    fields_schema: T.StructType,
+    keys: Sequence[str],
+    rule_set: RuleSet,
+    run_date: str,
+    partition_columns: Sequence[str] = (RUN_DATE_COLUMN,),
+) -> None:
+    """Write the current ``status`` and ``duplicate`` outputs of a status stream.
+
+    Called after each catch-up run, so both folders reflect every line seen
+    so far; each write replaces the folder's earlier contents.
+    """
+    status = current_status(spark, out_root, fields_schema, keys, rule_set, run_date)
+    duplicates = current_duplicates(spark, out_root, fields_schema, keys, run_date)
+    write_partitioned(status, _path(out_root, "status"), partition_columns)
+    write_partitioned(duplicates, _path(out_root, "duplicate"), partition_columns)

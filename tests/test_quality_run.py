@@ -95,10 +95,21 @@ def test_external_table_sees_every_partition_and_drop_keeps_files(spark, records
     schema = result.schemas[STATUS]
     table = register_external_table(spark, "qg_status_test", result.path(STATUS), schema, ["currentDate", "department"])
     assert table.count() == 4
+    again = register_external_table(spark, "qg_status_test", result.path(STATUS), schema, ["currentDate", "department"])
+    assert again.count() == 4
     spark.sql("DROP TABLE qg_status_test")
     assert result.read(spark, STATUS).count() == 4
 
 
+def test_external_registration_never_replaces_a_managed_table(spark, records, root):
+    result = run(spark, records, root)
+    spark.range(3).write.mode("overwrite").saveAsTable("qg_managed_test")
+    with pytest.raises(ValueError):
+        register_external_table(spark, "qg_managed_test", result.path(STATUS), result.schemas[STATUS], ["currentDate"])
+    assert spark.table("qg_managed_test").count() == 3
+    spark.sql("DROP TABLE qg_managed_test")
+
+
 def test_multi_target_run_stops_at_first_failure(spark, records, root):
     targets = [
         Target("a", "src", ("id",), ("currentDate",), 1),

@@ -101,3 +101,6 @@ def test_status_stream_drops_id_when_second_version_lands(spark):
     assert sorted((r["id"] or "") for r in status.collect()) == ["", "1"]
     dups = P.current_duplicates(spark, out, fields_schema, ["id"], "20260701")
     assert sorted(r["name"] for r in dups.collect()) == ["B", "B2"]
+    P.publish_current(spark, out, fields_schema, ["id"], rules, "20260701")
+    assert spark.read.parquet(out + "/status").count() == 2
+    assert spark.read.parquet(out + "/duplicate").count() == 2
