@@ -193,8 +193,13 @@ def run_targets(
     return spark.read.schema(REPORT_SCHEMA).parquet(report_path), written
 
 
-def configured_run(spark: SparkSession, base_dir: str, out_root: str, run_date=FEED_RUN_DATE) -> tuple[DataFrame, DataFrame]:
-    """A whole run configured by ``check_target`` and ``rule_spec`` in ``base_dir``."""
+def configured_run(
+    spark: SparkSession, base_dir: str, out_root: str, run_date: _dt.date | str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """A whole run configured by ``check_target`` and ``rule_spec`` in ``base_dir``.
+
+    ``run_date`` defaults to today in the session time zone.
+    """
     check_target = load_table(spark, base_dir, CHECK_TARGET)
     rule_spec = load_table(spark, base_dir, RULE_SPEC)
     targets = load_targets(check_target)
@@ -217,13 +222,13 @@ def configured_run(spark: SparkSession, base_dir: str, out_root: str, run_date=F
 
 def multi_table_quality_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every check target in run order; rows written per completed target and output."""
-    _, written = configured_run(spark, sf_dir, fresh_folder(spark, "targets-run"))
+    _, written = configured_run(spark, sf_dir, fresh_folder(spark, "targets-run"), FEED_RUN_DATE)
     return written
 
 
 def run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One report row per check target: outcome, error and counts."""
-    report, _ = configured_run(spark, sf_dir, fresh_folder(spark, "targets-run"))
+    report, _ = configured_run(spark, sf_dir, fresh_folder(spark, "targets-run"), FEED_RUN_DATE)
     return report
 
 
