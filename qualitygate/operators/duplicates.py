@@ -200,13 +200,19 @@ def number_within_key(
     firsts = tagged.where(F.col(IS_FIRST)).select(*out_cols, F.lit(1).alias("rn"))
 
     n_buckets = F.greatest(F.lit(1), F.ceil(F.col(VERSIONS) / F.lit(rows_per_bucket)))
-    rest = tagged.where(~F.col(IS_FIRST)).withColumn(
-        "__qg_b", F.pmod(F.xxhash64(*[col(f) for f in fields]), n_buckets)
+    rest = (
+        tagged.where(~F.col(IS_FIRST))
+        .withColumn("__qg_nb", n_buckets)
+        .withColumn("__qg_b", F.pmod(F.xxhash64(*[col(f) for f in fields]), F.col("__qg_nb")))
     )
     order = [col(f).asc_nulls_first() for f in fields]
     rest = rest.withColumn("__qg_lrn", F.row_number().over(Window.partitionBy(*gk, "__qg_b").orderBy(*order)))
 
-    sizes = rest.groupBy(*gk, "__qg_b").agg(F.count(F.lit(1)).alias("__qg_n"))
+    # A key in one bucket needs no offset; only keys spread over several
+    # buckets join their per-bucket offsets (a table of a few rows per key).
+    single = rest.where(F.col("__qg_nb") == 1).select(*out_cols, (F.lit(1) + F.col("__qg_lrn")).cast("int").alias("rn"))
+    multi = rest.where(F.col("__qg_nb") > 1)
+    sizes = multi.groupBy(*gk, "__qg_b").agg(F.count(F.lit(1)).alias("__qg_n"))
     before = Window.partitionBy(*gk).orderBy("__qg_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *[col(g).alias(f"__qg_o{i}") for i, g in enumerate(gk)],
@@ -217,9 +223,10 @@ def number_within_key(
         lambda a, b: a & b,
         [col(g).eqNullSafe(col(f"__qg_o{i}")) for i, g in enumerate(gk)] + [F.col("__qg_b") == F.col("__qg_ob")],
     )
-    numbered = rest.join(offsets, cond, "inner").select(
+    spread = multi.join(offsets, cond, "inner").select(
         *out_cols, (F.lit(1) + F.col("__qg_off") + F.col("__qg_lrn")).cast("int").alias("rn")
     )
+    numbered = single.unionByName(spread)
     return firsts.unionByName(numbered)
 
 
