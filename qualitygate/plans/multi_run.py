@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from qualitygate.functions.records import run_date_text
 from qualitygate.plans.common import CHECK_TARGET, FEED_RUN_DATE, RULE_SPEC
-from qualitygate.plans.quality_run import DUPLICATE, NON_DUPLICATE, OUTPUTS, STATUS, run_quality
+from qualitygate.plans.quality_run import DUPLICATE, OUTPUTS, STATUS, run_quality
 from qualitygate.sources.parquet import write_partitioned
 from qualitygate.sources.tables import fresh_folder, load_table, record_columns
 from qualitygate.spec import (
