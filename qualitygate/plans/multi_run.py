@@ -133,12 +133,19 @@ def run_targets(
     load_source: Callable[[str], DataFrame],
     out_root: str,
     run_date: _dt.date | str | None = None,
+    on_error: str = "report",
 ) -> tuple[DataFrame, DataFrame]:
     """Process targets in order; return (report, rows written per completed target and output).
 
     Each target writes under ``<out_root>/<table_name>/``; the report is
-    written to ``<out_root>/run_report``.
+    written to ``<out_root>/run_report``.  A target fails on a configuration
+    problem or on an error while it runs; later targets are then skipped.  The
+    report is written in every case; with ``on_error="raise"`` the error is
+    raised again after the report is written.
     """
+    if on_error not in ("report", "raise"):
+        raise ValueError(f"on_error must be 'report' or 'raise', not {on_error!r}")
+    raised: Exception | None = None
     stamp = run_date_text(spark, run_date)
     roots = {t.table_name: f"{out_root.rstrip('/')}/{t.table_name}" for t in targets}
     check_paths({**roots, "run_report": f"{out_root.rstrip('/')}/run_report"})
@@ -156,18 +163,24 @@ def run_targets(
             outcomes.append(TargetOutcome(t, FAILED, "; ".join(errs)))
             stopped = True
             continue
-        source = load_source(t.source_table)
-        fields = record_columns(source)
-        result = run_quality(
-            spark,
-            source.select(*fields),
-            table_name=t.table_name,
-            keys=t.key_columns,
-            rule_set=rule_set,
-            out_root=roots[t.table_name],
-            partition_columns=t.partition_columns,
-            run_date=stamp,
-        )
+        try:
+            source = load_source(t.source_table)
+            fields = record_columns(source)
+            result = run_quality(
+                spark,
+                source.select(*fields),
+                table_name=t.table_name,
+                keys=t.key_columns,
+                rule_set=rule_set,
+                out_root=roots[t.table_name],
+                partition_columns=t.partition_columns,
+                run_date=stamp,
+            )
+        except Exception as exc:
+            outcomes.append(TargetOutcome(t, FAILED, f"{type(exc).__name__}: {exc}".strip()[:2000]))
+            stopped = True
+            raised = exc
+            continue
         counts = result.counts
         outcomes.append(TargetOutcome(t, COMPLETED, counts=counts, root=roots[t.table_name]))
 
@@ -190,6 +203,8 @@ def run_targets(
         (o.target.table_name, name, int(o.counts[name])) for o in outcomes if o.counts for name in OUTPUTS
     ]
     written = spark.createDataFrame(written_rows, WRITTEN_SCHEMA)
+    if raised is not None and on_error == "raise":
+        raise raised
     return spark.read.schema(REPORT_SCHEMA).parquet(report_path), written
 
 

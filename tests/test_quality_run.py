@@ -129,6 +129,24 @@ def test_multi_target_run_stops_at_first_failure(spark, records, root):
     assert os.path.isdir(os.path.join(root, "run_report"))
 
 
+def test_runtime_error_fails_target_and_report_is_written(spark, records, root):
+    targets = [Target("a", "missing", ("id",), ("currentDate",), 1), Target("b", "src", ("id",), ("currentDate",), 2)]
+    rule_sets = {n: RuleSet.uniform(n, ["id", "name"]) for n in "ab"}
+
+    def load(name):
+        if name == "missing":
+            raise FileNotFoundError("no source table named missing")
+        return records
+
+    report, written = run_targets(spark, targets, rule_sets, {}, load, root, "2026-07-01")
+    rows = {r["table_name"]: r for r in report.collect()}
+    assert rows["a"]["outcome"] == "failed" and "missing" in rows["a"]["error"]
+    assert rows["b"]["outcome"] == "skipped"
+    assert written.count() == 0
+    with pytest.raises(FileNotFoundError):
+        run_targets(spark, targets, rule_sets, {}, load, tempfile.mkdtemp(prefix="qg-run-"), "2026-07-01", on_error="raise")
+
+
 def test_colliding_output_paths_rejected():
     with pytest.raises(ValueError):
         check_paths({"a": "/x/out", "b": "/x/out/status"})
