@@ -18,7 +18,7 @@ from typing import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from qualitygate.spec import KNOWN_RULES, FieldSpec, RuleSet, RuleSetError
+from qualitygate.spec import KNOWN_RULES, RuleSet, RuleSetError
 
 # Placeholder words that the rules reject, compared after trimming spaces.
 INVALID_VALUE = "NO_VALUE"
@@ -152,10 +152,3 @@ def failed_fields(rule_set: RuleSet) -> Column:
 def check_columns_exist(rule_set: RuleSet, columns: Sequence[str]) -> None:
     """Fail fast, before any data is read, when the rule set cannot apply to ``columns``."""
     rule_set.require_valid(columns)
-
-
-def enabled_field(rule_set: RuleSet, name: str) -> FieldSpec:
-    for f in rule_set.enabled:
-        if f.name == name:
-            return f
-    raise KeyError(name)

@@ -59,10 +59,6 @@ def group_key_columns(keys: Sequence[str]) -> list[Column]:
     return [F.when(~any_null, col(k)).alias(n) for k, n in zip(keys, names)]
 
 
-def key_is_null(keys: Sequence[str]) -> Column:
-    return col(group_key_names(keys)[0]).isNull()
-
-
 def distinct_records(df: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct record; map-side partial aggregation drops most copies before the shuffle."""
     fields = list(fields or df.columns)

@@ -56,16 +56,6 @@ WRITTEN_SCHEMA = T.StructType(
         T.StructField("rows_written", T.LongType(), False),
     ]
 )
-PROBLEM_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType(), True),
-        T.StructField("field_name", T.StringType(), True),
-        T.StructField("rule_name", T.StringType(), True),
-        T.StructField("problem", T.StringType(), True),
-    ]
-)
-
-
 def source_columns_table(spark: SparkSession, sources: dict[str, Sequence[str]]) -> DataFrame:
     """(source_table, column) for the record columns of each source; configuration-sized."""
     rows = [(s, c) for s, cols in sources.items() for c in cols]
