@@ -149,9 +149,15 @@ def key_mismatches(
 
 
 def review_agreement(reviews: DataFrame, feed: DataFrame, rule_set: RuleSet) -> DataFrame:
-    """Confusion counts of steward labels against rule verdicts, per reviewed line."""
+    """Confusion counts of steward labels against rule verdicts, per reviewed line.
+
+    Only reviewed lines matter, so the feed is first restricted to them (a
+    semi join on the line key) before validity is aggregated per line.
+    """
+    reviewed = reviews.select("src_file", "line_no").distinct()
     line_invalid = (
-        feed.select("src_file", "line_no", any_invalid(rule_set).alias("__inv"))
+        feed.join(reviewed, ["src_file", "line_no"], "left_semi")
+        .select("src_file", "line_no", any_invalid(rule_set).alias("__inv"))
         .groupBy("src_file", "line_no")
         .agg(F.max("__inv").alias("rules_invalid"))
     )
