@@ -70,6 +70,12 @@ class RunResult:
     def path(self, output: str) -> str:
         return output_path(self.root, output)
 
+    def release(self) -> None:
+        """Unpersist the intermediates a run kept cached (``keep_cached=True``)."""
+        if self.plan is not None:
+            self.plan.stats.unpersist()
+            self.plan.distinct.unpersist()
+
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         schema = self.schemas[output]
         return read_partitioned(

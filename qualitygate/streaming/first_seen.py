@@ -25,17 +25,18 @@ def _emit_first(order: Sequence[str]):
                 pass
             return
         # Keep only the best row so far: memory stays constant however many
-        # rows of one key a micro-batch carries.
+        # rows of one key a micro-batch carries.  Most keys arrive as one row,
+        # which needs no sorting.
         best = None
+        best_key = None
         for chunk in batches:
             if len(chunk) == 0:
                 continue
-            candidate = chunk.sort_values(order, kind="mergesort").head(1)
-            if best is None:
-                best = candidate
-            else:
-                pair = pd.concat([best, candidate], ignore_index=True)
-                best = pair.sort_values(order, kind="mergesort").head(1)
+            if len(chunk) > 1:
+                chunk = chunk.sort_values(order, kind="mergesort").head(1)
+            chunk_key = tuple(chunk[c].iloc[0] for c in order)
+            if best is None or chunk_key < best_key:
+                best, best_key = chunk, chunk_key
         if best is None:
             return
         state.update((True,))
