@@ -2,10 +2,11 @@
 
 One run over one table:
 
-1. the record fields are selected and exact copies collapse (partial
-   aggregation, so copies mostly vanish before the shuffle);
-2. per-key statistics give the unique side directly; the duplicate side joins
-   records to their key's statistics with hot keys broadcast;
+1. the records are shuffled once by key and a salt that spreads hot keys
+   (``SaltedSplit``); exact copies collapse and per-key statistics form inside
+   those partitions;
+2. the statistics give the unique side directly; the duplicate side joins
+   records to their key slice's statistics without another shuffle;
 3. the unique records get a verdict and a reason column per enabled field;
 4. ``status`` (unique + verdicts), ``duplicate`` and ``non_duplicate``
    (unique, no verdicts) are written as Snappy Parquet partitioned by the run
@@ -31,6 +32,7 @@ from pyspark.sql import types as T
 from qualitygate.functions.records import RUN_DATE_COLUMN, run_date_text
 from qualitygate.functions.rules import any_invalid, col
 from qualitygate.operators import duplicates as D
+from qualitygate.operators.salted_split import SaltedSplit
 from qualitygate.operators.skew import DEFAULT_HOT_SHARE
 from qualitygate.operators.validate import validate_table
 from qualitygate.sources.parquet import STATIC, read_partitioned, write_partitioned
@@ -109,11 +111,10 @@ def plan_run(
     if RUN_DATE_COLUMN in fields:
         fields = [f for f in fields if f != RUN_DATE_COLUMN]
 
-    distinct = D.distinct_records(df, fields)
-    stats = D.key_versions(distinct, keys, fields)
-    keep = col(D.group_key_names(keys)[0]).isNull() | (F.col(D.VERSIONS) == 1)
-    unique = stats.where(keep).select(*[F.col(D.FIRST).getField(f).alias(f) for f in fields])
-    duplicate = D.duplicate_records(distinct, keys, fields, hot_share)
+    split = SaltedSplit(df, keys, fields, hot_share)
+    distinct, stats = split.distinct, split.stats
+    unique = split.unique()
+    duplicate = split.duplicates()
 
     stamp = F.lit(run_date).alias(RUN_DATE_COLUMN)
     status = validate_table(unique, rule_set).select("*", stamp)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qualitygate.operators import duplicates as D
+from qualitygate.operators.salted_split import SaltedSplit
 from qualitygate.plans.common import EMPLOYEE_FIELDS, EMPLOYEE_KEY, employee_records
 from qualitygate.sources.tables import load_table
 
@@ -71,8 +72,8 @@ def duplicate_groups_union(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def split_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every distinct record once, labelled ``unique`` or ``duplicate``."""
-    return D.split_duplicates(_distinct(spark, sf_dir), KEY, FIELDS)
+    """Every distinct record once, labelled ``unique`` or ``duplicate`` (one shuffle, hot ids salted)."""
+    return SaltedSplit(employee_records(spark, sf_dir), KEY, FIELDS).sides()
 
 
 LINEITEM_KEY = ["l_orderkey", "l_linenumber"]
@@ -81,8 +82,7 @@ LINEITEM_KEY = ["l_orderkey", "l_linenumber"]
 def lineitem_composite_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The split on a typed fact table with the composite key (l_orderkey, l_linenumber)."""
     lineitem = load_table(spark, sf_dir, "lineitem")
-    distinct = D.distinct_records(lineitem)
-    return D.split_duplicates(distinct, LINEITEM_KEY, lineitem.columns)
+    return SaltedSplit(lineitem, LINEITEM_KEY, lineitem.columns).sides()
 
 
 # DuckDB statements that state the same results over the raw tables.
