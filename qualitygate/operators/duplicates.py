@@ -180,18 +180,30 @@ def number_within_key(
     hot_share: float = DEFAULT_HOT_SHARE,
     rows_per_bucket: int = ROWS_PER_NUMBERING_BUCKET,
 ) -> DataFrame:
-    """Number each key's distinct records 1..n; number 1 is the key's first record.
+    """Number each key's distinct records 1..n; number 1 is the key's first record."""
+    fields = list(fields or distinct.columns)
+    tagged = tag_records(distinct, keys, fields, hot_share)
+    return number_tagged(tagged, keys, fields, distinct.columns, rows_per_bucket)
+
 
-    The other records of a key are numbered 2..n in an order spread over
-    buckets: a key with more than ``rows_per_bucket`` records is split by a
-    hash of the record into several window partitions, each numbered locally,
-    and the per-bucket counts (a small table) give each bucket its offset.
-    No window partition holds more than about ``rows_per_bucket`` records.
+def number_tagged(
+    tagged: DataFrame,
+    keys: Sequence[str],
+    fields: Sequence[str],
+    out_columns: Sequence[str],
+    rows_per_bucket: int = ROWS_PER_NUMBERING_BUCKET,
+) -> DataFrame:
+    """Number the records of a tagged table (group keys, ``VERSIONS``, ``IS_FIRST``) within their key.
+
+    Number 1 is the key's first record.  The other records of a key are
+    numbered 2..n in an order spread over buckets: a key with more than
+    ``rows_per_bucket`` records is split by a hash of the record into several
+    window partitions, each numbered locally, and the per-bucket counts (a
+    small table) give each bucket its offset.  No window partition holds more
+    than about ``rows_per_bucket`` records.
     """
-    fields = list(fields or distinct.columns)
     gk = group_key_names(keys)
-    tagged = tag_records(distinct, keys, fields, hot_share)
-    out_cols = [col(c) for c in distinct.columns]
+    out_cols = [col(c) for c in out_columns]
 
     firsts = tagged.where(F.col(IS_FIRST)).select(*out_cols, F.lit(1).alias("rn"))
 

@@ -151,3 +151,27 @@ class SaltedSplit:
     def sides(self) -> DataFrame:
         """Every distinct record once with ``side``."""
         return self.tagged().select(*[col(f) for f in self.fields], F.col(D.TAG).alias(D.SIDE))
+
+    def first_per_key(self) -> DataFrame:
+        """Exactly one record per key group (NULL keys one group): the first one."""
+        return self.stats.select(*[F.col(D.FIRST).getField(f).alias(f) for f in self.fields])
+
+    def first_of_repeated(self) -> DataFrame:
+        """The first record of every non-NULL key with two or more distinct records."""
+        keep = col(self.gk[0]).isNotNull() & (F.col(D.VERSIONS) > 1)
+        return self.stats.where(keep).select(*[F.col(D.FIRST).getField(f).alias(f) for f in self.fields])
+
+    def surplus(self) -> DataFrame:
+        """Every distinct record except the first of its key."""
+        return self.tagged().where(~F.col(D.IS_FIRST)).select(*[col(f) for f in self.fields])
+
+    def numbered(self, rows_per_bucket: int = D.ROWS_PER_NUMBERING_BUCKET) -> DataFrame:
+        """Every distinct record with its number 1..n within its key."""
+        return D.number_tagged(self.tagged(), self.keys, self.fields, self.fields, rows_per_bucket)
+
+    def surplus_count(self) -> DataFrame:
+        """One row: records beyond the first of each key, and whether any key repeats."""
+        total = F.coalesce(F.sum(F.col(D.VERSIONS) - 1), F.lit(0)).cast("bigint")
+        return self.stats.agg(total.alias("surplus_rows")).select(
+            "surplus_rows", (F.col("surplus_rows") > 0).alias("any_repeats")
+        )

@@ -28,52 +28,51 @@ def distinct_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _distinct(spark, sf_dir)
 
 
+def _split(spark: SparkSession, sf_dir: str) -> SaltedSplit:
+    return SaltedSplit(employee_records(spark, sf_dir), KEY, FIELDS)
+
+
 def row_number_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct record with its number 1..n within its id (NULL ids one group)."""
-    return D.number_within_key(_distinct(spark, sf_dir), KEY, FIELDS)
+    return _split(spark, sf_dir).numbered()
 
 
 def first_row_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One distinct record per id group: the first one."""
-    return D.first_per_key(_distinct(spark, sf_dir), KEY, FIELDS)
+    return _split(spark, sf_dir).first_per_key()
 
 
 def surplus_rows_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every distinct record except its id's first one."""
-    return D.surplus_per_key(_distinct(spark, sf_dir), KEY, FIELDS)
+    return _split(spark, sf_dir).surplus()
 
 
 def surplus_row_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct records minus id groups, and whether any id repeats."""
-    return D.surplus_row_count(_distinct(spark, sf_dir), KEY, FIELDS)
+    return _split(spark, sf_dir).surplus_count()
 
 
 def unique_keys_anti_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First records whose id has no surplus record; the NULL-id first record always stays."""
-    distinct = _distinct(spark, sf_dir)
-    first = D.first_per_key(distinct, KEY, FIELDS)
-    surplus = D.surplus_per_key(distinct, KEY, FIELDS)
-    return D.unique_keys_anti_join(first, surplus, KEY)
+    split = _split(spark, sf_dir)
+    return D.unique_keys_anti_join(split.first_per_key(), split.surplus(), KEY)
 
 
 def repeated_keys_semi_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First records of ids that have surplus records; never a NULL id."""
-    distinct = _distinct(spark, sf_dir)
-    first = D.first_per_key(distinct, KEY, FIELDS)
-    surplus = D.surplus_per_key(distinct, KEY, FIELDS)
-    return D.repeated_keys_semi_join(first, surplus, KEY)
+    split = _split(spark, sf_dir)
+    return D.repeated_keys_semi_join(split.first_per_key(), split.surplus(), KEY)
 
 
 def duplicate_groups_union(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole duplicate groups: surplus records plus the first records of repeated ids."""
-    distinct = _distinct(spark, sf_dir)
-    surplus = D.surplus_per_key(distinct, KEY, FIELDS)
-    return D.duplicate_groups_union(surplus, D.first_of_repeated(distinct, KEY, FIELDS))
+    split = _split(spark, sf_dir)
+    return D.duplicate_groups_union(split.surplus(), split.first_of_repeated())
 
 
 def split_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every distinct record once, labelled ``unique`` or ``duplicate`` (one shuffle, hot ids salted)."""
-    return SaltedSplit(employee_records(spark, sf_dir), KEY, FIELDS).sides()
+    return _split(spark, sf_dir).sides()
 
 
 LINEITEM_KEY = ["l_orderkey", "l_linenumber"]
