@@ -5,20 +5,23 @@ fields to drop copies, by key for the statistics, and by key again to join the
 cold records to them.  Here the records are shuffled once, by a hash of the key
 and a salt:
 
-1. a pass over the key column alone finds the hot keys (more than
-   ``hot_share`` of the rows; fewer than ``1 / hot_share`` of them), a bounded
-   table that is broadcast;
-2. every record gets a salt: a hash of its fields modulo ``salts`` for a hot
-   key, 0 otherwise.  Equal records get equal salts, so copies meet;
-3. one exchange partitions the records by (key hash, salt).  Copy removal, the
-   per-slice statistics and the join of records to their slice all need only
-   that partitioning, so they run without further shuffles;
-4. a hot key's slices (at most ``salts`` rows each) are combined into its
-   statistics in a small table, broadcast to the hot records.
-
-A hot key is therefore spread over ``salts`` partitions, and no other key
-exceeds ``hot_share`` of the rows.  Copies are shuffled once before they are
-dropped, which is the price of the single exchange.
+1. a pass over the key column alone finds the hot keys and how many slices
+   each needs (about ``rows_per_slice`` rows per slice).  The table holds a
+   hash and a count per key, at most ``max_hot_keys`` of them, and is
+   broadcast;
+2. every record gets a salt: a hash of its fields modulo its key's slice
+   count for a hot key, 0 otherwise.  Equal records get equal salts, so
+   copies meet;
+3. one exchange partitions the records by (key hash, salt).  Copy removal and
+   the per-slice statistics need only that partitioning;
+4. a hot key's slice statistics combine into its key statistics (a table with
+   one row per hot key), which are copied to each of its slices; records then
+   join the statistics of their slice on (key hash, salt).  The records stay
+   where they are and only the statistics move.
+
+No slice of a hot key holds much more than ``rows_per_slice`` rows, and no
+record is ever broadcast.  Copies are shuffled once before they are dropped,
+which is the price of the single exchange.
 """
 
 from __future__ import annotations
@@ -37,7 +40,12 @@ from qualitygate.operators.skew import DEFAULT_HOT_SHARE
 KEY_HASH = "__qg_kh"
 SALT = "__qg_salt"
 HOT_KEY = "__qg_hotk"
-DEFAULT_SALTS = 64
+SALTS = "__qg_nsalts"
+# A hot key is cut into slices of about this many rows.
+ROWS_PER_SLICE = 1_000_000
+# At most this many keys are salted, so the broadcast hot-key table (a hash and
+# a slice count per key) stays within a few megabytes however large the input.
+MAX_HOT_KEYS = 100_000
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -54,7 +62,13 @@ def _same_key(left: Sequence[str], right: Sequence[str]) -> Column:
 
 
 class SaltedSplit:
-    """Distinct records, per-key statistics and side labels from one shuffle."""
+    """Distinct records, per-key statistics and side labels from one shuffle.
+
+    A key is hot when it carries more rows than both ``hot_share`` of all rows
+    and ``rows_per_slice`` allow (never fewer than ``total / max_hot_keys``
+    rows, which bounds the hot-key table); it is cut into
+    ``ceil(rows / rows_per_slice)`` slices, at least two.
+    """
 
     def __init__(
         self,
@@ -62,7 +76,8 @@ class SaltedSplit:
         keys: Sequence[str],
         fields: Sequence[str] | None = None,
         hot_share: float = DEFAULT_HOT_SHARE,
-        salts: int = DEFAULT_SALTS,
+        rows_per_slice: int = ROWS_PER_SLICE,
+        max_hot_keys: int = MAX_HOT_KEYS,
     ):
         self.keys = list(keys)
         self.fields = list(fields or df.columns)
@@ -72,16 +87,24 @@ class SaltedSplit:
         recs = df.select(*[col(f) for f in self.fields], *D.group_key_columns(self.keys))
         recs = recs.withColumn(KEY_HASH, _key_hash(self.keys))
 
+        # Hot keys from the key column alone: a partial aggregation per key hash.
         total = recs.agg(F.count(F.lit(1))).scalar()
+        threshold = F.greatest(
+            total / F.lit(max_hot_keys), F.least(total * F.lit(hot_share), F.lit(float(rows_per_slice)))
+        )
         hot = (
             recs.groupBy(KEY_HASH)
             .agg(F.count(F.lit(1)).alias("__qg_rows"))
-            .where(F.col("__qg_rows") > total * F.lit(hot_share))
-            .select(F.col(KEY_HASH).alias("__qg_hh"), F.lit(True).alias(HOT_KEY))
+            .where(F.col("__qg_rows") > threshold)
+            .select(
+                F.col(KEY_HASH).alias("__qg_hh"),
+                F.greatest(F.lit(2), F.ceil(F.col("__qg_rows") / F.lit(rows_per_slice))).cast("int").alias(SALTS),
+            )
         )
+        self._hot = hot
         marked = recs.join(F.broadcast(hot), F.col(KEY_HASH) == F.col("__qg_hh"), "left").drop("__qg_hh")
-        is_hot = F.coalesce(F.col(HOT_KEY), F.lit(False))
-        salt = F.when(is_hot, F.pmod(F.xxhash64(*[col(f) for f in self.fields]), F.lit(salts))).otherwise(F.lit(0))
+        is_hot = F.col(SALTS).isNotNull()
+        salt = F.when(is_hot, F.pmod(F.xxhash64(*[col(f) for f in self.fields]), F.col(SALTS))).otherwise(F.lit(0))
         spread = marked.select(
             *[col(f) for f in self.fields], *[col(g) for g in gk], KEY_HASH, is_hot.alias(HOT_KEY), salt.cast("int").alias(SALT)
         ).repartition(KEY_HASH, SALT)
@@ -91,15 +114,24 @@ class SaltedSplit:
         self.slices = self.distinct.groupBy(KEY_HASH, SALT, HOT_KEY, *gk).agg(
             F.count(F.lit(1)).alias(D.VERSIONS), F.min(record_struct(self.fields)).alias(D.FIRST)
         )
+        # A hot key's slices combine into its statistics: at most its slice count of rows each.
         hot_stats = (
             self.slices.where(F.col(HOT_KEY))
-            .groupBy(*gk)
+            .groupBy(KEY_HASH, *gk)
             .agg(F.sum(D.VERSIONS).alias(D.VERSIONS), F.min(D.FIRST).alias(D.FIRST))
         )
-        cold_stats = self.slices.where(~F.col(HOT_KEY))
-        self._hot_stats = hot_stats
-        self._cold_stats = cold_stats
-        self.stats = cold_stats.select(*gk, D.VERSIONS, D.FIRST).unionByName(hot_stats)
+        cold_stats = self.slices.where(~F.col(HOT_KEY)).select(KEY_HASH, SALT, *gk, D.VERSIONS, D.FIRST)
+        # Hot statistics are copied to every slice of their key, so hot records
+        # join them on (key hash, salt) like cold records do.
+        hot_per_slice = hot_stats.join(F.broadcast(hot), F.col(KEY_HASH) == F.col("__qg_hh"), "inner").select(
+            KEY_HASH,
+            F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1)).alias(SALT),
+            *gk,
+            D.VERSIONS,
+            D.FIRST,
+        )
+        self._slice_stats = cold_stats.unionByName(hot_per_slice)
+        self.stats = cold_stats.select(*gk, D.VERSIONS, D.FIRST).unionByName(hot_stats.select(*gk, D.VERSIONS, D.FIRST))
 
     def unique(self) -> DataFrame:
         """The unique side, from the per-key statistics alone."""
@@ -107,32 +139,25 @@ class SaltedSplit:
         return self.stats.where(keep).select(*[F.col(D.FIRST).getField(f).alias(f) for f in self.fields])
 
     def tagged(self) -> DataFrame:
-        """Every distinct record with its key's versions and whether it is the key's first."""
+        """Every distinct record with its key's versions and whether it is the key's first.
+
+        Records join the statistics of their (key hash, salt) slice; the
+        records keep their partitioning, so only the statistics move.
+        """
         gk = self.gk
         other = [f"__qg_o{i}" for i in range(len(gk))]
-        cold = self._cold_stats.select(
+        stats = self._slice_stats.select(
             F.col(KEY_HASH).alias("__qg_okh"),
             F.col(SALT).alias("__qg_osalt"),
             *[col(g).alias(o) for g, o in zip(gk, other)],
             D.VERSIONS,
             D.FIRST,
         )
-        cold_part = (
-            self.distinct.where(~F.col(HOT_KEY))
-            .join(
-                cold,
-                (F.col(KEY_HASH) == F.col("__qg_okh")) & (F.col(SALT) == F.col("__qg_osalt")) & _same_key(gk, other),
-                "inner",
-            )
-            .drop("__qg_okh", "__qg_osalt", *other)
-        )
-        hot = self._hot_stats.select(*[col(g).alias(o) for g, o in zip(gk, other)], D.VERSIONS, D.FIRST)
-        hot_part = (
-            self.distinct.where(F.col(HOT_KEY))
-            .join(F.broadcast(hot), reduce(lambda a, b: a & b, [col(g).eqNullSafe(col(o)) for g, o in zip(gk, other)]), "inner")
-            .drop(*other)
-        )
-        both = cold_part.unionByName(hot_part)
+        both = self.distinct.join(
+            stats,
+            (F.col(KEY_HASH) == F.col("__qg_okh")) & (F.col(SALT) == F.col("__qg_osalt")) & _same_key(gk, other),
+            "inner",
+        ).drop("__qg_okh", "__qg_osalt", *other)
         is_first = record_struct(self.fields).eqNullSafe(F.col(D.FIRST))
         null_key = col(gk[0]).isNull()
         unique = (null_key & is_first) | (~null_key & (F.col(D.VERSIONS) == 1))

@@ -16,8 +16,8 @@ def test_salted_equals_plain_split_with_and_without_hot_keys(spark):
     rows = [("hot", f"v{i % 40}") for i in range(400)] + [(None, "a"), (None, "b"), ("1", "x"), ("2", "y"), ("2", "z")]
     df = spark.createDataFrame(rows, "id string, v string")
     plain = sides(D.split_duplicates(D.distinct_records(df), ["id"]), ["id", "v", "side"])
-    for share, salts in ((0.5, 4), (0.01, 8), (0.0, 3)):
-        salted = SaltedSplit(df, ["id"], hot_share=share, salts=salts)
+    for share, per_slice in ((0.5, 100), (0.01, 7), (0.0, 1)):
+        salted = SaltedSplit(df, ["id"], hot_share=share, rows_per_slice=per_slice)
         assert sides(salted.sides(), ["id", "v", "side"]) == plain
         assert salted.unique().count() == sum(1 for r in plain if r[2] == "unique")
 
@@ -25,7 +25,7 @@ def test_salted_equals_plain_split_with_and_without_hot_keys(spark):
 def test_composite_key_with_null_parts(spark):
     rows = [(1, None, "a"), (1, None, "b"), (None, 2, "c"), (1, 2, "d"), (1, 2, "e"), (3, 4, "f"), (3, 4, "f")]
     df = spark.createDataFrame(rows, "k1 int, k2 int, v string")
-    got = sorted((r["v"], r["side"]) for r in SaltedSplit(df, ["k1", "k2"], hot_share=0.2, salts=2).sides().collect())
+    got = sorted((r["v"], r["side"]) for r in SaltedSplit(df, ["k1", "k2"], hot_share=0.2, rows_per_slice=1).sides().collect())
     assert got == [("a", "duplicate"), ("b", "duplicate"), ("c", "unique"), ("d", "duplicate"), ("e", "duplicate"), ("f", "unique")]
 
 
@@ -40,7 +40,7 @@ def test_records_and_slice_statistics_share_one_exchange(spark):
 @given(rows=ROWS)
 def test_salted_split_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "id string, a string, b string")
-    out = SaltedSplit(df, ["id"], hot_share=0.05, salts=3).sides().collect()
+    out = SaltedSplit(df, ["id"], hot_share=0.05, rows_per_slice=2).sides().collect()
     unique = {(r["id"], r["a"], r["b"]) for r in out if r["side"] == "unique"}
     duplicate = {(r["id"], r["a"], r["b"]) for r in out if r["side"] == "duplicate"}
     assert len(out) == len(unique) + len(duplicate)
