@@ -22,6 +22,18 @@ def test_salted_equals_plain_split_with_and_without_hot_keys(spark):
         assert salted.unique().count() == sum(1 for r in plain if r[2] == "unique")
 
 
+def test_numbering_on_the_salted_split(spark):
+    from pyspark.sql import functions as F
+
+    rows = [("hot", f"v{i:04d}") for i in range(300)] + [("k", "a"), ("k", "b"), (None, "x"), (None, "y")]
+    df = spark.createDataFrame(rows, "id string, v string")
+    numbered = SaltedSplit(df, ["id"], hot_share=0.1, rows_per_slice=50).numbered(rows_per_bucket=16)
+    stats = numbered.groupBy("id").agg(F.count("*").alias("n"), F.max("rn").alias("mx"), F.countDistinct("rn").alias("nd"))
+    for r in stats.collect():
+        assert r["n"] == r["mx"] == r["nd"]
+    assert {r["id"]: r["v"] for r in numbered.where("rn = 1").collect()} == {"hot": "v0000", "k": "a", None: "x"}
+
+
 def test_composite_key_with_null_parts(spark):
     rows = [(1, None, "a"), (1, None, "b"), (None, 2, "c"), (1, 2, "d"), (1, 2, "e"), (3, 4, "f"), (3, 4, "f")]
     df = spark.createDataFrame(rows, "k1 int, k2 int, v string")
