@@ -43,9 +43,14 @@ def test_composite_key_with_null_parts(spark):
 
 def test_records_and_slice_statistics_share_one_exchange(spark):
     df = spark.createDataFrame([(str(i % 7), str(i)) for i in range(200)], "id string, v string")
-    plan = SaltedSplit(df, ["id"]).sides()._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan
-    assert "REPARTITION_BY_COL" in plan
+    out = SaltedSplit(df, ["id"]).sides()
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Python" not in final
+    # One exchange moves the records; the other exchange only counts rows per key hash.
+    assert final.count("REPARTITION_BY_COL") == 1
+    record_exchanges = [line for line in final.splitlines() if "Exchange hashpartitioning" in line and "__qg_salt" in line]
+    assert len(record_exchanges) == 1
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
