@@ -27,3 +27,32 @@ def test_csv_run_writes_outputs_and_reports(spark):
     assert sorted((r["id"] or "") for r in status.collect()) == ["", " 4", "1", "2"]
     assert spark.read.parquet(os.path.join(out, "duplicate")).count() == 2
     assert "note_isValid" not in status.columns
+
+
+def test_configured_run_from_tables(spark):
+    # Made-up configuration and source tables for the test.
+    base = tempfile.mkdtemp(prefix="qg-cfg-")
+    spark.createDataFrame(
+        [("people", "people_feed", ["id"], ["currentDate"], 1), ("broken", "people_feed", ["id"], ["currentDate"], 2)],
+        "table_name string, source_table string, key_columns array<string>, partition_columns array<string>, run_order int",
+    ).write.parquet(os.path.join(base, "check_target.parquet"))
+    spark.createDataFrame(
+        [
+            (1, "people", "id", ["isNotNull"], None, "string", True, 1),
+            (2, "people", "name", ["isNotBlank"], "name blank", "string", True, 2),
+            (3, "broken", "id", ["isSomethingElse"], None, "string", True, 1),
+        ],
+        "spec_id long, table_name string, field_name string, validation_rules array<string>, error_message string, "
+        "data_type string, flag boolean, position int",
+    ).write.parquet(os.path.join(base, "rule_spec.parquet"))
+    spark.createDataFrame(
+        [("1", "Ann", "f.csv", 2), ("2", " ", "f.csv", 3), ("2", "Bo", "f.csv", 4), (None, "Nil", "f.csv", 5)],
+        "id string, name string, src_file string, line_no int",
+    ).write.parquet(os.path.join(base, "people_feed.parquet"))
+    out = os.path.join(base, "out")
+    code = main(["configured", "--tables", base, "--out", out, "--run-date", "2026-07-01"])
+    assert code == 1
+    report = {r["table_name"]: r for r in spark.read.parquet(os.path.join(out, "run_report")).collect()}
+    assert report["people"]["outcome"] == "completed"
+    assert (report["people"]["unique_rows"], report["people"]["duplicate_rows"]) == (2, 2)
+    assert report["broken"]["outcome"] == "failed" and "isSomethingElse" in report["broken"]["error"]
