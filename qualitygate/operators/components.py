@@ -1,13 +1,15 @@
-"""Connected components of id links, for grouping ids that denote one person.
+"""Connected components of links, for grouping ids or documents that belong together.
 
 Links come from groups (ids sharing a normal form, ids sharing a record); each
 group is linked as a star to its smallest id, never as all pairs.  Components
-are found by iterative minimum-label propagation with pointer jumping: each
-round every node takes the smallest label among itself and its neighbours,
-then the label of that label.  Rounds grow with the logarithm of the
-component diameter.  Every round's labels are checkpointed to the shared
-checkpoint folder, which cuts the lineage so a lost executor never replays
-earlier rounds.
+are found by alternating two rewrites of the links until nothing changes: the
+*large star* hands every larger neighbour of a node to the smallest one, the
+*small star* does the same for the smaller neighbours.  Every rewrite keeps the
+components, and the links end as one star per component around its smallest
+node.  The number of rewrites grows with the squared logarithm of the number of
+nodes, whatever the shape of the links, so long chains need no special case.
+Each step's links are checkpointed to the shared folder, which cuts the lineage
+so a lost executor never replays earlier steps.
 """
 
 from __future__ import annotations
@@ -18,9 +20,6 @@ from pyspark.sql import functions as F
 from qualitygate.operators.skew import hot_split_join
 from qualitygate.sources.tables import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
-
 def star_edges(members: DataFrame, group_cols: list[str], node: str = "node") -> DataFrame:
     """Edges from every member of a group to the group's smallest member: (src, dst)."""
     roots = members.groupBy(*group_cols).agg(F.min(node).alias("__root"))
@@ -28,45 +27,49 @@ def star_edges(members: DataFrame, group_cols: list[str], node: str = "node") ->
     return joined.where(F.col(node) != F.col("__root")).select(F.col(node).alias("src"), F.col("__root").alias("dst"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    """Links every node's larger neighbours to the smallest of the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("__least"))
+    least = least.withColumn("__least", F.least("src", "__least"))
+    return both.where(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("__least").alias("dst"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Links every node and its smaller neighbours to the smallest of them; ``src`` is the larger end."""
+    least = links.groupBy("src").agg(F.min("dst").alias("__least"))
+    handed = links.join(least, "src").where(F.col("dst") != F.col("__least"))
+    return handed.select(F.col("dst").alias("src"), F.col("__least").alias("dst")).unionByName(
+        least.select("src", F.col("__least").alias("dst"))
+    )
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(src, dst): every linked node but the smallest of its component, with that smallest node.
+
+    ``edges`` has pairs (src, dst) in any direction; NULL ends, repeated pairs
+    and links of a node to itself change nothing.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"), (F.col("src") != F.col("dst")).alias("__real"))
+    links = pairs.where("__real").select("src", "dst").distinct().checkpoint()
+    seen = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first()
+        if state == seen or state[0] == 0:
+            return links
+        seen = state
+        links = _small_star(_large_star(links).distinct()).distinct().checkpoint()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """(node, component) with component = the smallest node of its component.
 
     ``nodes`` has one row per node; ``edges`` has (src, dst) pairs of nodes.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("v"), F.col(node).alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among each node's neighbours.
-        sent = hot_split_join(
-            both.select(F.col("src").alias("v"), "dst"),
-            labels,
-            ["v"],
-            how="inner",
-        ).select(F.col("dst").alias("v"), F.col("label").alias("__msg"))
-        best = sent.groupBy("v").agg(F.min("__msg").alias("__best"))
-        step = labels.join(best, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("__best"), F.col("label"))).alias("label")
-        )
-        # Pointer jumping: take the label of the label.
-        jumped = hot_split_join(
-            step.select("v", F.col("label").alias("l1")),
-            step.select(F.col("v").alias("l1"), F.col("label").alias("l2")),
-            ["l1"],
-            how="left",
-        ).select("v", F.least(F.col("l1"), F.coalesce(F.col("l2"), F.col("l1"))).alias("label"))
-        new = jumped.checkpoint()
-        changed = new.join(labels.select("v", F.col("label").alias("__old")), "v").where(
-            F.col("label") != F.col("__old")
-        ).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("v").alias(node), F.col("label").alias("component"))
+    stars = component_stars(edges).select(F.col("src").alias(node), F.col("dst").alias("__root"))
+    joined = nodes.select(node).distinct().join(stars, node, "left")
+    return joined.select(node, F.coalesce("__root", node).alias("component"))
 
 
 def component_sizes(assignments: DataFrame, node: str = "node", min_size: int = 2) -> DataFrame:
