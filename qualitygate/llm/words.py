@@ -37,6 +37,11 @@ _BYTE_CODES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _MULTIPLIER
 _BYTE_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is ASCII white space."""
+    return _SPACE[data]
+
+
 @dataclass
 class Words:
     """The words of some texts: ``hashes[bounds[i]:bounds[i + 1]]`` belong to text ``i``."""
