@@ -13,6 +13,10 @@ are the best guide to what new words look like.
 
 Frequent words, at most ``FREQUENT`` of them, are broadcast with their scores.
 All other words are counted per document and joined with the table of words.
+
+A text keeps to one language, so frequent words also have probabilities within
+each large group of training texts, such as a language.  A document's probability
+is the mean over the groups, weighted by their size; its own group is not used.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +39,10 @@ from qualitygate.sources.tables import ensure_checkpoint_dir, load_table
 # Words with over 1 / FREQUENT of all training tokens; there can't be more than FREQUENT of them.
 FREQUENT = 200_000
 LONGEST_PIECE = 10
+# Groups of texts with word frequencies of their own, largest first; all texts together are one more.
+GROUPS = 16
+# Part of a group's words that are drawn from all texts.
+SHARED = 0.05
 ROUNDS = 2
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
@@ -181,17 +190,40 @@ def fit_lattice(words: DataFrame, pieces_: list[bytes], rounds: int = ROUNDS) ->
     return lattice
 
 
+def group_frequencies(documents: DataFrame, groups: list[str], index: SortedHashes) -> np.ndarray:
+    """How often each word of ``index`` occurs in the texts to learn from, by group."""
+    width = len(index.keys)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(groups) * width, np.int64)
+        for batch in batches:
+            group = pc.fill_null(pc.index_in(batch.column("group"), pa.array(groups, pa.string())), -1).to_numpy()
+            for start, end in pieces(batch.column("text")):
+                words = split_words(batch.column("text").slice(start, end - start))
+                place, of = index.find(words.hashes).astype(np.int64), np.repeat(group[start:end], np.diff(words.bounds))
+                hit = (place >= 0) & (of >= 0)
+                total += np.bincount(of[hit] * width + place[hit], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["cell", "count"])
+
+    found = documents.where("learn").select("text", "group").mapInArrow(count, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).toPandas()
+    counts = np.zeros(len(groups) * width)
+    counts[found["cell"].to_numpy(np.int64)] = found["count"]
+    return counts.reshape(len(groups), width)
+
+
 def score_documents(documents: DataFrame, pieces_: list[bytes], frequent: int = FREQUENT) -> DataFrame:
-    """Scores every row of ``documents`` (doc_id, text, learn) by a model of the texts with ``learn``.
+    """Scores every row of ``documents`` (doc_id, text, learn, group) by a model of the texts with ``learn``.
 
     Returns doc_id, learn, n_tokens (words and the end), n_known (tokens seen in
     training), train_tokens, base_score (add-one word frequencies) and score,
     both log10 probabilities.  A NULL or empty text is its end alone.  Without a
     text to learn from, only spelling counts, and the end has probability 1.
+    A text without a group to learn from counts among all texts only.
     Repeated rows are scored alike.  An empty table gives an empty result.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    documents = documents.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
+    documents = documents.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"), F.col("group").cast("string").alias("group"))
     words = word_counts(documents).checkpoint()
     ends = documents.where("learn").count()
     known = words.where("count > 0")
@@ -215,6 +247,14 @@ def score_documents(documents: DataFrame, pieces_: list[bytes], frequent: int =
     common = table.where(F.col("count") > max(tokens / frequent, 1)).toPandas().sort_values("hash", key=lambda h: h.to_numpy().view(np.uint64))
     index = SortedHashes(common["hash"].to_numpy().view(np.uint64))
     common_base, common_score = common["base"].to_numpy(), common["score"].to_numpy()
+    sizes = documents.where("learn AND group IS NOT NULL").groupBy("group").count().orderBy(F.desc("count"), "group").limit(GROUPS).collect()
+    frequency = 10**common_score
+    within = group_frequencies(documents, [r["group"] for r in sizes], index) if len(common) and sizes else np.zeros((0, len(common)))
+    within = frequency.sum() * within / np.maximum(within.sum(axis=1, keepdims=True), 1)
+    # One row per group, and one for all texts together.
+    by_group = np.vstack([np.log10((1 - SHARED) * within + SHARED * frequency), common_score])
+    prior = np.array([*[r["count"] for r in sizes][: len(within)], 1.0])
+    prior = np.log10(prior / prior.sum())
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,10 +264,13 @@ def score_documents(documents: DataFrame, pieces_: list[bytes], frequent: int =
                 text = np.repeat(np.arange(len(part)), np.diff(words.bounds))
                 place = index.find(words.hashes)
                 hit = place >= 0
-                sums = [np.bincount(text[hit], x, len(part)) for x in (None, common_base[place[hit]], common_score[place[hit]])]
+                sums = [np.bincount(text[hit], x, len(part)) for x in (None, common_base[place[hit]])]
+                groups = np.stack([p + np.bincount(text[hit], scores[place[hit]], len(part)) for p, scores in zip(prior, by_group)])
+                most = groups.max(axis=0)
+                sums.append(most + np.log10((10 ** (groups - most)).sum(axis=0)))
                 rare = np.bincount(text[~hit], minlength=len(part))
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(rare)).astype(np.int32), words.hashes[~hit].view(np.int64))
-                columns = [part.column("doc_id"), part.column("learn"), pa.array(np.diff(words.bounds).astype(np.int64)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), lists]
+                columns = [part.column("doc_id"), part.column("learn"), pa.array(np.diff(words.bounds).astype(np.int64)), pa.array(sums[0].astype(np.int64)), *[pa.array(s.astype(np.float64)) for s in sums[1:]], lists]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     names = ["doc_id", "learn", "n_words", "n_common", "base", "score", "rare"]
@@ -254,7 +297,7 @@ def _log10(value: float) -> Column:
 
 def document_scores(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """The log-likelihood of every document; a seventh of the documents are held out of the training."""
-    documents = load_table(spark, base_dir, "documents").select("doc_id", "text")
+    documents = load_table(spark, base_dir, "documents").select("doc_id", "text", F.col("lang").alias("group"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     scored = score_documents(documents.withColumn("learn", ~held_out), vocabulary_pieces(read_tokenizer(tokenizer_path or default_tokenizer())))
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
