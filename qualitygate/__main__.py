@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.mode == "configured":
             from qualitygate.plans.multi_run import configured_run
 
-            report, _ = configured_run(spark, args.tables, args.out, args.run_date)
+            report, _ = configured_run(spark, args.tables, args.out, args.run_date, on_error="report")
         else:
             from qualitygate.plans.multi_run import REPORT_SCHEMA
             from qualitygate.plans.quality_run import run_quality

@@ -4,11 +4,11 @@ Lines are ordered by (landed_at, src_file, line_no); for each key the greatest
 line wins.  Merging is a per-key maximum, so it is commutative and idempotent:
 applying the same lines again, or batches out of order, gives the same table.
 
-The table is stored as versioned Parquet snapshots ``<root>/v=<n>-<label>``.
-A version becomes visible only when Spark's commit protocol has written its
-``_SUCCESS`` marker, so a run stopped mid-write leaves the previous version
-current; rerunning applies the batch again.  A batch whose label already has a
-complete version is skipped, which makes resuming cheap.
+The table is stored as versioned Parquet snapshots ``<root>/v=<n>``.  A version
+becomes visible only when Spark's commit protocol has written its ``_SUCCESS``
+marker, so a run stopped mid-write leaves the previous version current.  A later
+run takes every line landed since the newest line of the table, that instant
+included; lines that it applies twice change nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from qualitygate.functions.rules import col
 
 ORDER_COLUMNS = ("landed_at", "src_file", "line_no")
-_VERSION = re.compile(r"^v=(\d{8})-(.+)$")
+_VERSION = re.compile(r"^v=(\d{8})$")
 
 
 def latest_lines(lines: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
@@ -48,8 +48,8 @@ class CurrentTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[tuple[int, str, str]]:
-        """Complete versions as (number, label, path), oldest first."""
+    def versions(self) -> list[tuple[int, str]]:
+        """Complete versions as (number, path), oldest first."""
         root, fs = self._fs()
         if not fs.exists(root):
             return []
@@ -59,7 +59,7 @@ class CurrentTable:
             name = status.getPath().getName()
             m = _VERSION.match(name)
             if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append((int(m.group(1)), m.group(2), f"{self.root}/{name}"))
+                out.append((int(m.group(1)), f"{self.root}/{name}"))
         return sorted(out)
 
     def read(self) -> DataFrame:
@@ -67,17 +67,17 @@ class CurrentTable:
         versions = self.versions()
         if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(versions[-1][2])
+        return self.spark.read.schema(self.schema).parquet(versions[-1][1])
 
-    def upsert(self, lines: DataFrame, label: str) -> bool:
-        """Merge ``lines`` into the table as a new version; False when ``label`` was applied already."""
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
-            raise ValueError(f"batch label must be a simple name: {label!r}")
+    def upsert(self, lines: DataFrame) -> None:
+        """Merge ``lines`` into the table as a new version."""
         versions = self.versions()
-        if any(v[1] == label for v in versions):
-            return False
         number = versions[-1][0] + 1 if versions else 1
         columns = [f.name for f in self.schema.fields]
         merged = latest_lines(self.read().unionByName(lines.select(*columns)), self.key, columns)
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={number:08d}-{label}")
-        return True
+        merged.write.mode("overwrite").parquet(f"{self.root}/v={number:08d}")
+
+    def catch_up(self, lines: DataFrame, landed: str = ORDER_COLUMNS[0]) -> None:
+        """Merge the lines landed at or after the newest line of the table, in one step."""
+        newest = self.read().agg(F.max(landed)).first()[0]
+        self.upsert(lines if newest is None else lines.where(col(landed) >= F.lit(newest)))

@@ -10,9 +10,8 @@
 
 from __future__ import annotations
 
-from typing import Iterator, Sequence
+from typing import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,24 +51,6 @@ def distinct_records_per_group(
     )
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            values = pdf["value"]
-            rows += len(values)
-            summary = summary.add(values.dropna().value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame({"value": summary.index.astype(object), "count": summary.values.astype("int64"), "rows": 0})
-        yield pd.concat([out, pd.DataFrame({"value": [None], "count": [0], "rows": [rows]})], ignore_index=True)
-
-    return summarize
-
-
 def heavy_hitters(
     df: DataFrame,
     key: str,
@@ -78,22 +59,19 @@ def heavy_hitters(
 ) -> DataFrame:
     """Keys carrying at least ``min_share`` of all rows, with an estimated row count.
 
-    One pass: each partition keeps a Misra-Gries summary of at most
-    ``counters`` keys (an underestimate by at most its rows / (counters + 1));
-    summaries are summed per key.  A key is reported when its estimate plus
-    the total error bound reaches ``min_share`` of the rows, so no key above
-    the share is missed, and keys below half the share never qualify while
-    ``counters`` exceeds ``2 / min_share``.
+    One aggregation with Spark's frequent-items sketch, which tracks at most
+    ``counters`` keys.  At most ``1 / min_share`` keys can qualify; twice as many
+    are taken from the sketch, as NULL may be among them.
     """
-    summaries = df.select(col(key).cast("string").alias("value")).mapInPandas(
-        _misra_gries(counters), "value string, count long, rows long"
+    most = int(2 / min_share) + 1
+    item = col(key).cast("string")
+    row = df.select(item.alias("value")).agg(
+        F.expr(f"approx_top_k(value, {most}, {max(counters, most)})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    found = row.select("total", F.inline("top"))
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= F.col("total") * F.lit(min_share))).select(
+        F.col("item").alias(key), F.col("count").cast("double").alias("est_lines")
     )
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows")).scalar()
-    slack = total / F.lit(counters + 1)
-    return merged.where(
-        F.col("value").isNotNull() & (F.col("count") + slack >= total * F.lit(min_share))
-    ).select(F.col("value").alias(key), F.col("count").cast("double").alias("est_lines"))
 
 
 def length_quantiles(df: DataFrame, fields: Sequence[str], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

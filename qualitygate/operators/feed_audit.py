@@ -13,7 +13,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from qualitygate.functions.rules import any_invalid, col
+from qualitygate.functions.rules import NO, any_invalid, col, rule, verdict
 from qualitygate.operators import duplicates as D
 from qualitygate.operators.skew import hot_split_join
 from qualitygate.spec import RuleSet
@@ -193,3 +193,22 @@ def run_difference(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
     return joined.where(~same).select(
         F.coalesce(col(key), F.col("__kb")).alias(key), "side_a", "side_b", "invalid_a", "invalid_b"
     )
+
+
+def rule_failures_by_file(df: DataFrame, rule_set: RuleSet) -> DataFrame:
+    """Per landed file, enabled field and rule: lines, lines that fail the rule, and lines where the field is invalid.
+
+    A line counts once however often it was loaded, and fails if any of its rows does.
+    """
+    fields = rule_set.enabled
+    checks = [(f, r) for f in fields for r in f.rules]
+    fails = [F.max(F.coalesce(~rule(r, col(f.name)), F.lit(False)).cast("long")).alias(f"__f{i}") for i, (f, r) in enumerate(checks)]
+    invalid = [F.max((verdict(col(f.name), f.rules) == NO).cast("long")).alias(f"__i{i}") for i, f in enumerate(fields)]
+    lines = df.groupBy("src_file", "line_no").agg(*fails, *invalid)
+    sums = [F.sum(c).alias(c) for c in lines.columns[2:]]
+    files = lines.groupBy("src_file").agg(F.count(F.lit(1)).alias("lines"), *sums)
+    rows = [
+        F.struct(F.lit(f.name).alias("field_name"), F.lit(r).alias("rule_name"), F.col("lines"), F.col(f"__f{i}").alias("failed"), F.col(f"__i{fields.index(f)}").alias("invalid_lines"))
+        for i, (f, r) in enumerate(checks)
+    ]
+    return files.select(F.lit(rule_set.table_name).alias("table_name"), "src_file", F.inline(F.array(*rows)))

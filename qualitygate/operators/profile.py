@@ -174,3 +174,23 @@ def top_keys(feed: DataFrame, fields: Sequence[str], key: str = "id", k: int = 2
         F.coalesce(F.col("versions"), F.lit(0)).cast("bigint").alias("versions"),
         (F.col("lines") / total).cast("double").alias("share"),
     )
+
+
+def conflict_values(df: DataFrame, fields: Sequence[str], keys: Sequence[str], values: Sequence[str], landed: str = "landed_at") -> DataFrame:
+    """Per non-NULL key with several distinct records: its distinct ``values``, when they landed, and their lines.
+
+    Two records differ exactly if the smallest and the largest of a key do, so
+    rows are reduced to one per key and values before keys are compared.
+    """
+    record = F.struct(*[col(f) for f in fields])
+    known = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
+    found = known.groupBy(*keys, *values).agg(
+        F.min(landed).alias("first_landed"),
+        F.max(landed).alias("last_landed"),
+        F.count(F.lit(1)).alias("lines"),
+        F.min(record).alias("__low"),
+        F.max(record).alias("__high"),
+    )
+    conflicts = found.groupBy(*keys).agg(F.min("__low").alias("__low"), F.max("__high").alias("__high"))
+    conflicts = conflicts.where("__low != __high").select(*keys)
+    return found.drop("__low", "__high").join(conflicts, list(keys), "left_semi")

@@ -43,14 +43,12 @@ HOT_KEY = "__qg_hotk"
 SALTS = "__qg_nsalts"
 # A hot key is cut into slices of about this many rows.
 ROWS_PER_SLICE = 1_000_000
-# At most this many keys are salted, so the broadcast hot-key table (a hash and
-# a slice count per key) stays within a few megabytes however large the input.
-MAX_HOT_KEYS = 100_000
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     names = D.group_key_names(keys)
-    parts = [F.coalesce(col(n).cast("string"), F.lit("")) for n in names] + [col(n).isNull() for n in names]
+    # Values are hashed, not their text: 0.0 and -0.0 are one key.  A NULL leaves the hash as it is, so flags tell it apart.
+    parts = [col(n) for n in names] + [col(n).isNull() for n in names]
     return F.xxhash64(*parts)
 
 
@@ -77,7 +75,6 @@ class SaltedSplit:
         fields: Sequence[str] | None = None,
         hot_share: float = DEFAULT_HOT_SHARE,
         rows_per_slice: int = ROWS_PER_SLICE,
-        max_hot_keys: int = MAX_HOT_KEYS,
     ):
         self.keys = list(keys)
         self.fields = list(fields or df.columns)
@@ -89,9 +86,7 @@ class SaltedSplit:
 
         # Hot keys from the key column alone: a partial aggregation per key hash.
         total = recs.agg(F.count(F.lit(1))).scalar()
-        threshold = F.greatest(
-            total / F.lit(max_hot_keys), F.least(total * F.lit(hot_share), F.lit(float(rows_per_slice)))
-        )
+        threshold = F.least(total * F.lit(hot_share), F.lit(float(rows_per_slice)))
         hot = (
             recs.groupBy(KEY_HASH)
             .agg(F.count(F.lit(1)).alias("__qg_rows"))

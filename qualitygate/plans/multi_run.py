@@ -15,6 +15,7 @@ import datetime as _dt
 from dataclasses import dataclass
 from typing import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,7 +168,7 @@ def run_targets(
                 run_date=stamp,
             )
         except Exception as exc:
-            outcomes.append(TargetOutcome(t, FAILED, f"{type(exc).__name__}: {exc}".strip()[:2000]))
+            outcomes.append(TargetOutcome(t, FAILED, f"{type(exc).__name__}: {exc}".strip()))
             stopped = True
             raised = exc
             continue
@@ -199,21 +200,36 @@ def run_targets(
 
 
 def configured_run(
-    spark: SparkSession, base_dir: str, out_root: str, run_date: _dt.date | str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    out_root: str,
+    run_date: _dt.date | str | None = None,
+    on_error: str = "raise",
 ) -> tuple[DataFrame, DataFrame]:
     """A whole run configured by ``check_target`` and ``rule_spec`` in ``base_dir``.
 
-    ``run_date`` defaults to today in the session time zone.
+    ``run_date`` defaults to today in the session time zone.  A source that
+    can't be read fails its own target, when its turn comes.  ``on_error`` is as
+    in ``run_targets``.
     """
     check_target = load_table(spark, base_dir, CHECK_TARGET)
     rule_spec = load_table(spark, base_dir, RULE_SPEC)
     targets = load_targets(check_target)
-    sources = {t.source_table: record_columns(load_table(spark, base_dir, t.source_table)) for t in targets}
+    sources: dict[str, list[str]] = {}
+    for t in targets:
+        try:
+            sources[t.source_table] = record_columns(load_table(spark, base_dir, t.source_table))
+        except AnalysisException:
+            # The same error is raised and reported when the target runs.
+            continue
     found = configuration_problems(check_target, rule_spec, source_columns_table(spark, sources)).collect()
     problems: dict[str, list[str]] = {}
     for p in found:
         text = p["problem"] + (f" {p['field_name']}" if p["field_name"] else "") + (f" {p['rule_name']}" if p["rule_name"] else "")
         problems.setdefault(p["table_name"], []).append(text)
+    for t in targets:
+        if t.source_table not in sources:
+            problems.pop(t.table_name, None)
     return run_targets(
         spark,
         targets,
@@ -222,18 +238,19 @@ def configured_run(
         lambda name: load_table(spark, base_dir, name),
         out_root,
         run_date,
+        on_error,
     )
 
 
 def multi_table_quality_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every check target in run order; rows written per completed target and output."""
-    _, written = configured_run(spark, sf_dir, fresh_folder(spark, "targets-run"), FEED_RUN_DATE)
+    _, written = configured_run(spark, sf_dir, fresh_folder(spark, "targets-run"), FEED_RUN_DATE, "report")
     return written
 
 
 def run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One report row per check target: outcome, error and counts."""
-    report, _ = configured_run(spark, sf_dir, fresh_folder(spark, "targets-run"), FEED_RUN_DATE)
+    report, _ = configured_run(spark, sf_dir, fresh_folder(spark, "targets-run"), FEED_RUN_DATE, "report")
     return report
 
 

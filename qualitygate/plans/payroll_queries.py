@@ -34,6 +34,11 @@ def payroll_key_conflict_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return P.conflict_groups(payroll_feed(spark, sf_dir), FIELDS, list(PAYROLL_KEY))
 
 
+def payroll_conflict_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The competing amounts of every payroll key with several distinct records, with landing times."""
+    return P.conflict_values(payroll_feed(spark, sf_dir), FIELDS, list(PAYROLL_KEY), ["gross_pay", "currency"])
+
+
 _F = ", ".join(FIELDS)
 
 PERIOD_TREND_SQL = f"""
@@ -61,3 +66,11 @@ WITH v AS (SELECT employee_id, pay_period, count(*) AS versions FROM (SELECT DIS
 SELECT v.employee_id, v.pay_period, CAST(v.versions AS BIGINT) AS versions, CAST(count(*) AS BIGINT) AS lines,
   CAST(count(DISTINCT p.src_file) AS BIGINT) AS files, min(p.landed_at) AS first_landed, max(p.landed_at) AS last_landed
 FROM v JOIN payroll_feed p USING (employee_id, pay_period) GROUP BY v.employee_id, v.pay_period, v.versions"""
+
+
+PAYROLL_AMOUNTS_SQL = f"""
+WITH v AS (SELECT employee_id, pay_period FROM (SELECT DISTINCT {_F} FROM payroll_feed)
+           WHERE employee_id IS NOT NULL AND pay_period IS NOT NULL GROUP BY ALL HAVING count(*) >= 2)
+SELECT employee_id, pay_period, gross_pay, currency, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+  CAST(count(*) AS BIGINT) AS lines
+FROM v JOIN payroll_feed USING (employee_id, pay_period) GROUP BY ALL"""

@@ -24,6 +24,8 @@ from qualitygate.plans.common import (
     employee_feed,
     employee_records,
     employee_rules,
+    payroll_feed,
+    payroll_rules,
 )
 from qualitygate.plans.quality_run import plan_run
 from qualitygate.plans.run_queries import EARLIER_RUN_CUTOFF
@@ -32,6 +34,12 @@ from qualitygate.sources.tables import load_table
 FIELDS = list(EMPLOYEE_FIELDS)
 
 
+def rule_failures_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per landed file, field and rule, the lines that fail: which system sends which defect."""
+    employees = A.rule_failures_by_file(employee_feed(spark, sf_dir), employee_rules(spark, sf_dir))
+    return employees.unionByName(A.rule_failures_by_file(payroll_feed(spark, sf_dir), payroll_rules(spark, sf_dir)))
+
+
 def _status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The status rows of the employee job (not written)."""
     plan = plan_run(
@@ -315,3 +323,15 @@ WHERE coalesce({Q.ok_sql(f, Q.ALL_RULES)}, false)
 
 
 NEAR_MISS_SQL = _near_miss_sql()
+
+
+RULE_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, src_file, '{field}' AS field_name, '{rule}' AS rule_name,
+  CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE failed) AS BIGINT) AS failed,
+  CAST(count(*) FILTER (WHERE invalid) AS BIGINT) AS invalid_lines
+FROM (SELECT src_file, line_no, bool_or(coalesce(NOT {Q.rule_sql(rule, field)}, false)) AS failed,
+             bool_or(NOT coalesce({Q.ok_sql(field, rules)}, false)) AS invalid FROM {feed} GROUP BY ALL) GROUP BY src_file"""
+    for name, feed, checks in (("employee", "employee_feed", Q.EMPLOYEE_CHECKS), ("payroll", "payroll_feed", Q.PAYROLL_CHECKS))
+    for field, rules, _ in checks
+    for rule in rules
+)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from qualitygate.operators.current_table import CurrentTable
 from qualitygate.plans.common import EMPLOYEE_FIELDS, employee_feed
@@ -12,26 +11,17 @@ from qualitygate.sources.tables import fresh_folder
 CURRENT_COLUMNS = list(EMPLOYEE_FIELDS) + ["src_file", "line_no", "landed_at"]
 
 
-def apply_monthly(spark: SparkSession, feed: DataFrame, root: str) -> CurrentTable:
-    """Upsert the feed's lines into the current table under ``root``, one landing month per batch.
-
-    The months are read from the data (a one-row-per-month aggregate); each
-    batch is labelled by its month, so a rerun after a stop skips the months
-    already applied and redoes the rest.
-    """
+def apply_landed(spark: SparkSession, feed: DataFrame, root: str) -> CurrentTable:
+    """Brings the current table under ``root`` up to date with the feed's lines."""
     lines = feed.select(*CURRENT_COLUMNS)
-    schema = lines.schema
-    table = CurrentTable(spark, root, schema)
-    month = F.date_format(F.col("landed_at"), "yyyy-MM")
-    months = [r[0] for r in lines.select(month.alias("m")).distinct().orderBy("m").collect()]
-    for m in months:
-        table.upsert(lines.where(month == m), f"landed-{m}")
+    table = CurrentTable(spark, root, lines.schema)
+    table.catch_up(lines)
     return table
 
 
 def employee_current_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per raw id with the fields and load columns of its latest landed line."""
-    table = apply_monthly(spark, employee_feed(spark, sf_dir), fresh_folder(spark, "employee-current"))
+    table = apply_landed(spark, employee_feed(spark, sf_dir), fresh_folder(spark, "employee-current"))
     return table.read()
 
 

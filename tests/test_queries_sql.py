@@ -72,6 +72,8 @@ CASES = [
     (payroll_queries.payroll_period_quality_trend, payroll_queries.PERIOD_TREND_SQL),
     (payroll_queries.payroll_field_value_profile, payroll_queries.PAYROLL_PROFILE_SQL),
     (payroll_queries.payroll_key_conflict_groups, payroll_queries.PAYROLL_CONFLICTS_SQL),
+    (payroll_queries.payroll_conflict_amounts, payroll_queries.PAYROLL_AMOUNTS_SQL),
+    (report_queries.rule_failures_by_file, report_queries.RULE_FAILURES_SQL),
 ]
 
 

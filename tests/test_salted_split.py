@@ -62,3 +62,9 @@ def test_salted_split_matches_brute_force(spark, rows):
     duplicate = {(r["id"], r["a"], r["b"]) for r in out if r["side"] == "duplicate"}
     assert len(out) == len(unique) + len(duplicate)
     assert (unique, duplicate) == brute_force_split(rows)
+
+
+def test_zero_and_negative_zero_are_one_key(spark):
+    df = spark.createDataFrame([(0.0, "a"), (-0.0, "b"), (1.0, "a")], "id double, name string")
+    found = sides(SaltedSplit(df, ["id"]).sides(), ["name", "side"])
+    assert found == [("a", "duplicate"), ("a", "unique"), ("b", "duplicate")]
