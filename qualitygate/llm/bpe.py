@@ -30,7 +30,7 @@ from qualitygate.llm.words import pieces
 from qualitygate.sources.tables import load_table
 
 # Text that is encoded together; it bounds a task's memory, except for a longer single text.
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 6 << 20
 
 
 def byte_letters() -> list[str]:
