@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
 
     v = sub.add_parser("csv", help="check one CSV source with a JSON rule file")
     v.add_argument("--source", required=True, help="CSV file or folder with a header line")
+    v.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
     v.add_argument("--rules", required=True, help="JSON rule file")
     v.add_argument("--table", required=True, help="rule set name in the rule file")
     v.add_argument("--key", default="id", help="comma-separated key columns")
@@ -59,12 +60,12 @@ def main(argv: list[str] | None = None) -> int:
         else:
             from qualitygate.plans.multi_run import REPORT_SCHEMA
             from qualitygate.plans.quality_run import run_quality
-            from qualitygate.sources.csv import read_csv_header_inferred
+            from qualitygate.sources.csv import read_csv_named_by_header
             from qualitygate.spec import RuleSet
 
             with open(args.rules, encoding="utf-8") as fh:
                 rule_set = RuleSet.from_json(fh.read(), args.table)
-            records = read_csv_header_inferred(spark, args.source)
+            records = read_csv_named_by_header(spark, args.source, multi_line=args.multi_line)
             result = run_quality(
                 spark,
                 records,

@@ -1,4 +1,4 @@
-"""Exact-copy removal and the key-based duplicate split.
+"""Exact-copy removal, per-key statistics and numbering of records.
 
 Semantics, shared by every operator here:
 
@@ -17,9 +17,8 @@ independent of partitioning, and the same in every operator.
 
 Scale design.  Per-key statistics (number of versions and the first record) are
 a partial aggregation, so a key holding a third of all rows never lands in one
-task.  The unique side comes straight from those statistics.  Only operators
-that must label every record of a key (the duplicate side, surplus rows) join
-records back to their key's statistics, through ``hot_split_join``.
+task.  The unique side comes straight from those statistics.  What labels every
+record of a key (the duplicate side, surplus rows) is in ``salted_split``.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 
 from qualitygate.functions.records import record_struct
 from qualitygate.functions.rules import col
-from qualitygate.operators.skew import DEFAULT_HOT_SHARE, hot_split_join
+from qualitygate.sources.tables import ensure_checkpoint_dir
 
 VERSIONS = "__qg_versions"
 FIRST = "__qg_first"
@@ -40,10 +39,7 @@ IS_FIRST = "__qg_is_first"
 SIDE = "side"
 TAG = "__qg_side"
 UNIQUE, DUPLICATE = "unique", "duplicate"
-
-# Records of one key numbered in one window partition at most; larger keys are
-# spread over several buckets so that no task numbers a hot key alone.
-ROWS_PER_NUMBERING_BUCKET = 1 << 20
+PART = "__qg_part"
 
 
 def group_key_names(keys: Sequence[str]) -> list[str]:
@@ -81,11 +77,6 @@ def _first_fields(stats: DataFrame, fields: Sequence[str]) -> DataFrame:
     return stats.select(*[F.col(FIRST).getField(f).alias(f) for f in fields])
 
 
-def first_per_key(distinct: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Exactly one record per key group (NULL keys one group): the first one."""
-    return _first_fields(key_versions(distinct, keys, fields), fields)
-
-
 def unique_records(distinct: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """The unique side: the record of every single-version key, plus the first NULL-key record.
 
@@ -96,146 +87,34 @@ def unique_records(distinct: DataFrame, keys: Sequence[str], fields: Sequence[st
     return _first_fields(stats.where(keep), fields)
 
 
-def first_of_repeated(distinct: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """The first record of every non-NULL key with two or more distinct records."""
-    stats = key_versions(distinct, keys, fields)
-    keep = col(group_key_names(keys)[0]).isNotNull() & (F.col(VERSIONS) > 1)
-    return _first_fields(stats.where(keep), fields)
-
-
-def surplus_row_count(distinct: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One row: records beyond the first of each key, and whether any key repeats."""
-    stats = key_versions(distinct, keys, fields)
-    return stats.agg(F.coalesce(F.sum(F.col(VERSIONS) - 1), F.lit(0)).cast("bigint").alias("surplus_rows")).select(
-        "surplus_rows", (F.col("surplus_rows") > 0).alias("any_repeats")
-    )
-
-
-def tag_records(
-    distinct: DataFrame,
-    keys: Sequence[str],
-    fields: Sequence[str],
-    hot_share: float = DEFAULT_HOT_SHARE,
-) -> DataFrame:
-    """Every distinct record with its key's ``VERSIONS``, ``IS_FIRST`` and the side tag ``TAG``.
-
-    Also keeps the group-key columns for callers that number records.
-    """
-    gk = group_key_names(keys)
-    stats = key_versions(distinct, keys, fields)
-    recs = distinct.select(*[col(c) for c in distinct.columns], *group_key_columns(keys))
-    tagged = hot_split_join(recs, stats, gk, weight=VERSIONS, hot_share=hot_share)
-    is_first = record_struct(fields).eqNullSafe(F.col(FIRST))
-    null_key = col(gk[0]).isNull()
-    unique = (null_key & is_first) | (~null_key & (F.col(VERSIONS) == 1))
-    return tagged.select(
-        *[col(c) for c in distinct.columns],
-        *[col(g) for g in gk],
-        F.col(VERSIONS),
-        is_first.alias(IS_FIRST),
-        F.when(unique, F.lit(UNIQUE)).otherwise(F.lit(DUPLICATE)).alias(TAG),
-    )
-
+def number_records(distinct: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Number each key's distinct records 1..n as ``rn``, in field order; NULL keys are one group.
 
-def split_duplicates(
-    distinct: DataFrame,
-    keys: Sequence[str],
-    fields: Sequence[str] | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
-) -> DataFrame:
-    """Every distinct record once with ``side`` = ``unique`` or ``duplicate``."""
-    fields = list(fields or distinct.columns)
-    tagged = tag_records(distinct, keys, fields, hot_share)
-    return tagged.select(*[col(c) for c in distinct.columns], F.col(TAG).alias(SIDE))
-
-
-def duplicate_records(
-    distinct: DataFrame,
-    keys: Sequence[str],
-    fields: Sequence[str] | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
-) -> DataFrame:
-    """The duplicate side: every record of repeated keys and all but the first NULL-key record."""
-    fields = list(fields or distinct.columns)
-    tagged = tag_records(distinct, keys, fields, hot_share)
-    return tagged.where(F.col(TAG) == DUPLICATE).select(*[col(c) for c in distinct.columns])
-
-
-def surplus_per_key(
-    distinct: DataFrame,
-    keys: Sequence[str],
-    fields: Sequence[str] | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
-) -> DataFrame:
-    """Every distinct record except the first of its key."""
-    fields = list(fields or distinct.columns)
-    tagged = tag_records(distinct, keys, fields, hot_share)
-    return tagged.where(~F.col(IS_FIRST)).select(*[col(c) for c in distinct.columns])
-
-
-def number_within_key(
-    distinct: DataFrame,
-    keys: Sequence[str],
-    fields: Sequence[str] | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    rows_per_bucket: int = ROWS_PER_NUMBERING_BUCKET,
-) -> DataFrame:
-    """Number each key's distinct records 1..n; number 1 is the key's first record."""
-    fields = list(fields or distinct.columns)
-    tagged = tag_records(distinct, keys, fields, hot_share)
-    return number_tagged(tagged, keys, fields, distinct.columns, rows_per_bucket)
-
-
-def number_tagged(
-    tagged: DataFrame,
-    keys: Sequence[str],
-    fields: Sequence[str],
-    out_columns: Sequence[str],
-    rows_per_bucket: int = ROWS_PER_NUMBERING_BUCKET,
-) -> DataFrame:
-    """Number the records of a tagged table (group keys, ``VERSIONS``, ``IS_FIRST``) within their key.
-
-    Number 1 is the key's first record.  The other records of a key are
-    numbered 2..n in an order spread over buckets: a key with more than
-    ``rows_per_bucket`` records is split by a hash of the record into several
-    window partitions, each numbered locally, and the per-bucket counts (a
-    small table) give each bucket its offset.  No window partition holds more
-    than about ``rows_per_bucket`` records.
+    Records are range-partitioned by key and fields, so a key of any size lies in
+    neighbouring partitions in its final order.  Each partition numbers its own
+    records and adds what the key has in earlier ones.  Only the first key of a
+    partition can have begun before it, so the table of these offsets has at
+    most one row per partition and is broadcast.
     """
     gk = group_key_names(keys)
-    out_cols = [col(c) for c in out_columns]
-
-    firsts = tagged.where(F.col(IS_FIRST)).select(*out_cols, F.lit(1).alias("rn"))
-
-    n_buckets = F.greatest(F.lit(1), F.ceil(F.col(VERSIONS) / F.lit(rows_per_bucket)))
-    rest = (
-        tagged.where(~F.col(IS_FIRST))
-        .withColumn("__qg_nb", n_buckets)
-        .withColumn("__qg_b", F.pmod(F.xxhash64(*[col(f) for f in fields]), F.col("__qg_nb")))
-    )
+    ensure_checkpoint_dir(distinct.sparkSession)
     order = [col(f).asc_nulls_first() for f in fields]
-    rest = rest.withColumn("__qg_lrn", F.row_number().over(Window.partitionBy(*gk, "__qg_b").orderBy(*order)))
-
-    # A key in one bucket needs no offset; only keys spread over several
-    # buckets join their per-bucket offsets (a table of a few rows per key).
-    single = rest.where(F.col("__qg_nb") == 1).select(*out_cols, (F.lit(1) + F.col("__qg_lrn")).cast("int").alias("rn"))
-    multi = rest.where(F.col("__qg_nb") > 1)
-    sizes = multi.groupBy(*gk, "__qg_b").agg(F.count(F.lit(1)).alias("__qg_n"))
-    before = Window.partitionBy(*gk).orderBy("__qg_b").rowsBetween(Window.unboundedPreceding, -1)
+    rows = distinct.select(*[col(f) for f in fields], *group_key_columns(keys))
+    ranged = rows.repartitionByRange(*[col(g).asc_nulls_first() for g in gk], *order)
+    # Range bounds come from a sample, so the partition numbers are stored before they are read twice.
+    ranged = ranged.withColumn(PART, F.spark_partition_id()).checkpoint()
+
+    sizes = ranged.groupBy(*gk, PART).agg(F.count(F.lit(1)).alias("__qg_n"))
+    earlier = Window.partitionBy(*gk).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    other = [f"__qg_o{i}" for i in range(len(gk))]
     offsets = sizes.select(
-        *[col(g).alias(f"__qg_o{i}") for i, g in enumerate(gk)],
-        F.col("__qg_b").alias("__qg_ob"),
-        F.coalesce(F.sum("__qg_n").over(before), F.lit(0)).alias("__qg_off"),
-    )
-    cond = reduce(
-        lambda a, b: a & b,
-        [col(g).eqNullSafe(col(f"__qg_o{i}")) for i, g in enumerate(gk)] + [F.col("__qg_b") == F.col("__qg_ob")],
-    )
-    spread = multi.join(offsets, cond, "inner").select(
-        *out_cols, (F.lit(1) + F.col("__qg_off") + F.col("__qg_lrn")).cast("int").alias("rn")
-    )
-    numbered = single.unionByName(spread)
-    return firsts.unionByName(numbered)
+        *[col(g).alias(o) for g, o in zip(gk, other)], F.col(PART).alias("__qg_opart"), F.sum("__qg_n").over(earlier).alias("__qg_off")
+    ).where("__qg_off IS NOT NULL")
+    same = reduce(lambda a, b: a & b, [col(g).eqNullSafe(col(o)) for g, o in zip(gk, other)], F.col(PART) == F.col("__qg_opart"))
+
+    local = F.row_number().over(Window.partitionBy(*gk, PART).orderBy(*order))
+    numbered = ranged.withColumn("__qg_lrn", local).join(F.broadcast(offsets), same, "left")
+    return numbered.select(*[col(f) for f in fields], (F.col("__qg_lrn") + F.coalesce("__qg_off", F.lit(0))).cast("int").alias("rn"))
 
 
 # Join-based forms.  They combine a table of first records with a table of

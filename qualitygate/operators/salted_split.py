@@ -1,14 +1,12 @@
 """The duplicate split with one large shuffle, salting hot keys.
 
-``duplicates.split_duplicates`` shuffles the records three times: by all
-fields to drop copies, by key for the statistics, and by key again to join the
-cold records to them.  Here the records are shuffled once, by a hash of the key
-and a salt:
+A plain split shuffles the records three times: by all fields to drop copies, by
+key for the statistics, and by key again to join the two.  Here the records are
+shuffled once, by a hash of the key and a salt:
 
 1. a pass over the key column alone finds the hot keys and how many slices
    each needs (about ``rows_per_slice`` rows per slice).  The table holds a
-   hash and a count per key, at most ``max_hot_keys`` of them, and is
-   broadcast;
+   hash and a count per hot key and is broadcast;
 2. every record gets a salt: a hash of its fields modulo its key's slice
    count for a hot key, 0 otherwise.  Equal records get equal salts, so
    copies meet;
@@ -62,9 +60,9 @@ def _same_key(left: Sequence[str], right: Sequence[str]) -> Column:
 class SaltedSplit:
     """Distinct records, per-key statistics and side labels from one shuffle.
 
-    A key is hot when it carries more rows than both ``hot_share`` of all rows
-    and ``rows_per_slice`` allow (never fewer than ``total / max_hot_keys``
-    rows, which bounds the hot-key table); it is cut into
+    A key is hot when it carries more than ``hot_share`` of all rows or more than
+    ``rows_per_slice`` rows, so there are fewer than ``1 / hot_share`` or
+    ``total / rows_per_slice`` of them.  It is cut into
     ``ceil(rows / rows_per_slice)`` slices, at least two.
     """
 
@@ -185,9 +183,9 @@ class SaltedSplit:
         """Every distinct record except the first of its key."""
         return self.tagged().where(~F.col(D.IS_FIRST)).select(*[col(f) for f in self.fields])
 
-    def numbered(self, rows_per_bucket: int = D.ROWS_PER_NUMBERING_BUCKET) -> DataFrame:
-        """Every distinct record with its number 1..n within its key."""
-        return D.number_tagged(self.tagged(), self.keys, self.fields, self.fields, rows_per_bucket)
+    def numbered(self) -> DataFrame:
+        """Every distinct record with its number 1..n within its key, in field order."""
+        return D.number_records(self.distinct, self.keys, self.fields)
 
     def surplus_count(self) -> DataFrame:
         """One row: records beyond the first of each key, and whether any key repeats."""

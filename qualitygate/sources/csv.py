@@ -35,19 +35,24 @@ def read_csv_text(
     columns: Sequence[str],
     *,
     check_header: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header into nullable text columns named ``columns``.
 
     With ``check_header`` each file's header must name exactly ``columns`` in
     order, otherwise the scan fails: a file that lacks a configured field is
     rejected instead of being read under the wrong names.
+
+    ``multi_line`` reads quoted values that hold line breaks.  Each file is then
+    read by one task, so leave it off for large files without such values.
     """
     reader = spark.read.schema(text_schema(columns)).options(**CSV_READ_OPTIONS)
     reader = reader.option("enforceSchema", "false" if check_header else "true")
-    reader = reader.option("recursiveFileLookup", "true")
+    reader = reader.option("recursiveFileLookup", "true").option("multiLine", multi_line)
     return reader.csv(path if isinstance(path, str) else list(path))
 
 
-def read_csv_header_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files taking column names from the header; every column stays text."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
+def read_csv_named_by_header(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+    """Read CSV files as text columns named by their header, which must be the same in every file."""
+    header = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true").option("multiLine", multi_line)
+    return read_csv_text(spark, path, header.csv(path).columns, multi_line=multi_line)

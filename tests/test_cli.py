@@ -4,7 +4,10 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from qualitygate.__main__ import main
+from qualitygate.sources.csv import read_csv_named_by_header
 
 
 def test_csv_run_writes_outputs_and_reports(spark):
@@ -56,3 +59,16 @@ def test_configured_run_from_tables(spark):
     assert report["people"]["outcome"] == "completed"
     assert (report["people"]["unique_rows"], report["people"]["duplicate_rows"]) == (2, 2)
     assert report["broken"]["outcome"] == "failed" and "isSomethingElse" in report["broken"]["error"]
+
+
+def test_csv_files_with_differing_headers_are_rejected(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,Ann\n")
+    (tmp_path / "b.csv").write_text("name,id\nBob,2\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_named_by_header(spark, str(tmp_path)).collect()
+
+
+def test_csv_value_with_a_line_break_survives(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n1,"two\nlines"\n2,one\n')
+    rows = read_csv_named_by_header(spark, str(tmp_path), multi_line=True).collect()
+    assert sorted(tuple(r) for r in rows) == [("1", "two\nlines"), ("2", "one")]

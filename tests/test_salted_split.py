@@ -1,8 +1,7 @@
-"""The single-shuffle salted split equals the three-shuffle split and a brute-force version."""
+"""The single-shuffle salted split equals a brute-force version at every slice size."""
 
 from hypothesis import HealthCheck, given, settings
 
-from qualitygate.operators import duplicates as D
 from qualitygate.operators.salted_split import SaltedSplit
 from test_split_properties import ROWS, brute_force_split
 
@@ -11,11 +10,12 @@ def sides(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
 
-def test_salted_equals_plain_split_with_and_without_hot_keys(spark):
+def test_split_equals_brute_force_with_and_without_hot_keys(spark):
     # Made-up rows: one hot id with many versions and copies, a NULL-id group, cold ids.
     rows = [("hot", f"v{i % 40}") for i in range(400)] + [(None, "a"), (None, "b"), ("1", "x"), ("2", "y"), ("2", "z")]
     df = spark.createDataFrame(rows, "id string, v string")
-    plain = sides(D.split_duplicates(D.distinct_records(df), ["id"]), ["id", "v", "side"])
+    unique, duplicate = brute_force_split(rows)
+    plain = sorted([(*r, "unique") for r in unique] + [(*r, "duplicate") for r in duplicate], key=repr)
     for share, per_slice in ((0.5, 100), (0.01, 7), (0.0, 1)):
         salted = SaltedSplit(df, ["id"], hot_share=share, rows_per_slice=per_slice)
         assert sides(salted.sides(), ["id", "v", "side"]) == plain
@@ -27,7 +27,7 @@ def test_numbering_on_the_salted_split(spark):
 
     rows = [("hot", f"v{i:04d}") for i in range(300)] + [("k", "a"), ("k", "b"), (None, "x"), (None, "y")]
     df = spark.createDataFrame(rows, "id string, v string")
-    numbered = SaltedSplit(df, ["id"], hot_share=0.1, rows_per_slice=50).numbered(rows_per_bucket=16)
+    numbered = SaltedSplit(df, ["id"], hot_share=0.1, rows_per_slice=50).numbered()
     stats = numbered.groupBy("id").agg(F.count("*").alias("n"), F.max("rn").alias("mx"), F.countDistinct("rn").alias("nd"))
     for r in stats.collect():
         assert r["n"] == r["mx"] == r["nd"]

@@ -3,7 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from qualitygate.operators import duplicates as D
+from qualitygate.operators.salted_split import SaltedSplit
 
 IDS = st.sampled_from([None, "1", "2", " 1", "01", "NO_VALUE", "0", "a"])
 VALUES = st.sampled_from([None, "", "x", "y", " x", "BLANK", "é"])
@@ -36,7 +36,7 @@ def brute_force_split(rows):
 @given(rows=ROWS)
 def test_split_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "id string, a string, b string")
-    out = D.split_duplicates(D.distinct_records(df), ["id"]).collect()
+    out = SaltedSplit(df, ["id"]).sides().collect()
     unique = {(r["id"], r["a"], r["b"]) for r in out if r["side"] == "unique"}
     duplicate = {(r["id"], r["a"], r["b"]) for r in out if r["side"] == "duplicate"}
     assert len(out) == len(unique) + len(duplicate)
