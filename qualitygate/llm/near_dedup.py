@@ -17,10 +17,15 @@ order.  A shared prefix of a signature is a region of its tree.  Candidates are
   does, so the member whose regions are largest is the first hub.  The second is
   the member most similar to its partners in the pairs found so far.
 
-Candidates grow with the number of classes, never with the square of a region.
 Those whose signatures are clearly too different are dropped, the others are
 confirmed by the exact overlap of their sets.  Documents linked directly or
 through others form a group.
+
+These candidates join nearly all of a dense region, but not a class whose only
+partners are neither hub nor neighbour.  So the classes outside the largest group
+of a region are then compared with the whole region, in blocks.  Any two classes
+of a region that are still in different groups meet there, and pairs within a
+group, which are most of a dense region, cost nothing.
 """
 
 from __future__ import annotations
@@ -43,6 +48,8 @@ PREFIXES = (2, 4, 8)
 REGION = 256
 # Allowed shortfall of the estimated similarity: over four standard errors of TREES * DEPTH values.
 MARGIN = 0.15
+# Classes on either side of a block in which all pairs are compared.
+BLOCK = 1024
 
 _SEEDS = mix(np.arange(1, 2 * TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 _FACTORS, _SHIFTS = _SEEDS[: TREES * DEPTH] | np.uint64(1), _SEEDS[TREES * DEPTH :]
@@ -151,14 +158,13 @@ def _compared(pairs: DataFrame, table: DataFrame, value: str, similarity: Callab
     return both.mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
-def _likely_pairs(classes: DataFrame, percent: int) -> DataFrame:
+def _likely_pairs(nodes: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The candidate pairs (a, b) that their signatures don't rule out."""
 
     def estimate(pairs: DataFrame) -> DataFrame:
         same = _compared(pairs, classes, "sketch", lambda x, y: float((x == y).mean()))
         return same.where(F.col("similarity") >= percent / 100 - MARGIN)
 
-    nodes = _regions(classes)
     by_size = nodes.groupBy("id").agg(F.sum(F.when(F.col("depth") > PREFIXES[0], F.col("size")).otherwise(0)).alias("weight"))
     first = estimate(_ordered(_hub_pairs(nodes, by_size).unionByName(_neighbours(nodes)))).checkpoint()
     partners = first.select(F.explode(F.array("a", "b")).alias("id"), "similarity")
@@ -169,6 +175,47 @@ def _likely_pairs(classes: DataFrame, percent: int) -> DataFrame:
     return first.select("a", "b").unionByName(estimate(more).select("a", "b")).checkpoint()
 
 
+def _pairs_between_groups(nodes: DataFrame, classes: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of a region that ``stars`` (src, dst) leave in different groups and signatures don't rule out."""
+    # The two classes of a smaller region are neighbours.
+    placed = nodes.where((F.col("depth") == PREFIXES[0]) & (F.col("size") > 2)).select("region", "id")
+    placed = placed.join(stars.select(F.col("src").alias("id"), "dst"), "id", "left")
+    placed = placed.select("region", "id", F.xxhash64(F.coalesce("dst", "id")).alias("group")).checkpoint()
+    groups = placed.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"))
+    mixed = groups.groupBy("region").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
+    mixed = mixed.where(F.col("most") < F.col("all"))
+    mixed = mixed.select("region", "main", F.ceil(F.col("all") / BLOCK).alias("parts"), F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("outer_parts"))
+    members = placed.join(mixed, "region").join(classes.select("id", "sketch"), "id")
+
+    def dealt(table: DataFrame, own: str, parts: str, other: str, copies: str, outer: bool) -> DataFrame:
+        table = table.withColumn(own, F.pmod(F.xxhash64("id"), F.col(parts))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(copies) - 1)))
+        return table.select("region", "part", "outer_part", F.lit(outer).alias("outer"), F.struct("id", "group", "sketch").alias("member"))
+
+    outside = dealt(members.where(F.col("group") != F.col("main")), "outer_part", "outer_parts", "part", "parts", True)
+    blocks = dealt(members, "part", "parts", "outer_part", "outer_parts", False).unionByName(outside).groupBy("region", "part", "outer_part")
+    blocks = blocks.agg(*[F.collect_list(F.when(side, F.col("member"))).alias(name) for name, side in (("members", ~F.col("outer")), ("outside", F.col("outer")))])
+    least = (percent / 100 - MARGIN) * TREES * DEPTH
+
+    def sides(members: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        ids, group, sketch = members.flatten()
+        return ids, group.to_numpy(), np.frombuffer(b"".join(sketch.to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for inner, outer in zip(batch.column("members"), batch.column("outside")):
+                if not len(inner.values) or not len(outer.values):
+                    continue
+                (ids, group, sketch), (outer_ids, outer_group, outer_sketch) = sides(inner.values), sides(outer.values)
+                for at in range(len(outer_ids)):
+                    same = np.count_nonzero(sketch == outer_sketch[at], axis=1)
+                    found = np.flatnonzero((same >= least) & (group != outer_group[at]))
+                    if len(found):
+                        yield pa.RecordBatch.from_arrays([outer_ids.take(pa.array(np.full(len(found), at))), ids.take(pa.array(found))], ["id", "other"])
+
+    kind = classes.schema["id"].dataType.simpleString()
+    return _ordered(blocks.select("members", "outside").mapInArrow(meet, f"id {kind}, other {kind}")).checkpoint()
+
+
 def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(id, shingles) of the wanted classes (id, digest), from the texts of their first members."""
 
@@ -192,16 +239,13 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     lower case.  A NULL text or one without words is linked with nothing.  Rows
     that share an id share their fate.  A row without an id is kept unless its
     set equals that of a row with one.  An empty table gives an empty result.
-    ``documents`` is read twice.
+    ``documents`` is read up to three times.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     signed = _signatures(documents, words).checkpoint()
     classes = signed.where("digest IS NOT NULL").groupBy("digest")
     classes = classes.agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
     classes = classes.where("id IS NOT NULL").checkpoint()
-    likely = _likely_pairs(classes, percent)
-    ends = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = _full_sets(documents, classes.select("id", "digest").join(ends, "id"), words).checkpoint()
 
     def linked(x: np.ndarray, y: np.ndarray) -> float:
         both = np.concatenate((x.view(np.uint64), y.view(np.uint64)))
@@ -209,8 +253,16 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         common = int((both[1:] == both[:-1]).sum())
         return float(100 * common >= percent * (len(both) - common))
 
-    links = _compared(likely, sets, "shingles", linked).where("similarity = 1")
-    stars = component_stars(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    def links(likely: DataFrame) -> DataFrame:
+        ends = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        sets = _full_sets(documents, classes.select("id", "digest").join(ends, "id"), words).checkpoint()
+        return _compared(likely, sets, "shingles", linked).where("similarity = 1").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+    nodes = _regions(classes)
+    stars = component_stars(links(_likely_pairs(nodes, classes, percent)))
+    between = _pairs_between_groups(nodes, classes, stars, percent)
+    if not between.isEmpty():
+        stars = component_stars(stars.select("src", "dst").unionByName(links(between)))
     named = classes.select("digest", "id").join(stars.select(F.col("src").alias("id"), "dst"), "id", "left")
     named = named.select("digest", F.coalesce("dst", "id").alias("component"))
     members = signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")

@@ -51,6 +51,20 @@ def test_groups_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_copies_of_a_missing_original(spark):
+    """Made-up copies that are all much alike, while only some pairs are near enough to be linked."""
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(3000)]
+    original, rows = [rng.choice(words) for _ in range(120)], []
+    for i in range(300):
+        copy = list(original)
+        for _ in range(3):
+            copy[rng.randrange(len(copy))] = rng.choice(words)
+        rows.append((i, " ".join(copy)))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 4, 80)
+
+
 def test_odd_rows_and_columns(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(1, text, "a"), (1, text, "a"), (2, text + " end", "b"), (None, text, "c"), (None, "other words stand in this text", "d")]
