@@ -41,6 +41,16 @@ def test_copied_passages_are_found_wherever_they_stand(spark):
     assert all(len(given[i]) - len(left[i]) > 80 for i in shorter)
 
 
+def test_overlapping_passages_stay_in_one_document(spark):
+    text = words(120).split()
+    head, tail = " ".join(text[:70]), " ".join(text[80:])
+    rows = [(3, f"{words(30)} {head} {words(30)}"), (7, f"{words(30)} {' '.join(text)} {words(30)}"), (9, f"{words(30)} {' '.join(text[50:])} {words(30)}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text for r in drop_passages(df, repeated_passages(df)).collect()}
+    assert head in left[3] and tail in left[7]
+    assert head not in left[7] and tail not in left[9]
+
+
 def test_odd_rows(spark):
     text = words(100)
     rows = [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, "a" * 100_000)]
