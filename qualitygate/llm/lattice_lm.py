@@ -11,11 +11,11 @@ The vocabulary is given; its scores start from the order of its pieces and are
 re-estimated by expectation maximisation over the distinct training words, which
 are the best guide to what new words look like.
 
-Frequent words, at most ``FREQUENT`` of them, are broadcast with their scores.
+Frequent words are broadcast with their scores, in all groups at most ``FREQUENT``.
 All other words are counted per document and joined with the table of words.
 
-A text keeps to one language, so frequent words also have probabilities within
-each large group of training texts, such as a language.  A document's probability
+A text keeps to one language, so words also have probabilities within each group
+of training texts, such as a language.  A document's probability
 is the mean over the groups, weighted by their size; its own group is not used.
 """
 
@@ -36,11 +36,9 @@ from qualitygate.llm.sorted_hashes import SortedHashes
 from qualitygate.llm.words import mix, pieces, split_words
 from qualitygate.sources.tables import ensure_checkpoint_dir, load_table
 
-# Words with over 1 / FREQUENT of all training tokens; there can't be more than FREQUENT of them.
-FREQUENT = 200_000
+# Words with over 1 / FREQUENT of all training tokens for each group they occur in; there can't be more than FREQUENT such pairs.
+FREQUENT = 1_000_000
 LONGEST_PIECE = 10
-# Groups of texts with word frequencies of their own, largest first; all texts together are one more.
-GROUPS = 16
 # Part of a group's words that are drawn from all texts.
 SHARED = 0.05
 ROUNDS = 2
@@ -144,24 +142,33 @@ def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets[1:] - offsets[0]
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """(hash, word, count) of all words in ``documents`` (text, learn); ``count`` is over texts to learn from."""
+def word_counts(documents: DataFrame, groups: list[str]) -> DataFrame:
+    """(hash, word, count, groups) of all words in ``documents`` (text, learn, group).
+
+    ``count`` is over texts to learn from; ``groups`` has it for each group (group, count) with the word.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in pieces(batch.column("text")):
                 words = split_words(batch.column("text").slice(start, end - start))
                 learn = np.repeat(batch.column("learn").slice(start, end - start).to_numpy(zero_copy_only=False), np.diff(words.bounds))
-                hashes, first, number = np.unique(words.hashes, return_index=True, return_inverse=True)
+                group = pc.fill_null(pc.index_in(batch.column("group").slice(start, end - start), pa.array(groups, pa.string())), -1).to_numpy()
+                number = np.unique(words.hashes, return_inverse=True)[1]
+                cells = number * (len(groups) + 1) + np.repeat(group, np.diff(words.bounds)) + 1
+                cells, first, number = np.unique(cells, return_index=True, return_inverse=True)
                 lengths = (words.ends - words.starts)[first]
                 offsets = np.append(0, np.cumsum(lengths))
                 take = np.arange(offsets[-1]) + np.repeat(words.starts[first] - offsets[:-1], lengths)
                 spelled = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(_LOWER[words.data[take]])])
                 counts = np.bincount(number, learn, len(first)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), spelled, pa.array(counts)], ["hash", "word", "count"])
+                columns = [pa.array(words.hashes[first].view(np.int64)), spelled, pa.array((cells % (len(groups) + 1) - 1).astype(np.int32)), pa.array(counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "word", "group", "count"])
 
-    counted = documents.select("text", "learn").mapInArrow(count, "hash long, word binary, count long")
-    return counted.groupBy("hash", "word").agg(F.sum("count").alias("count"))
+    counted = documents.select("text", "learn", "group").mapInArrow(count, "hash long, word binary, group int, count long")
+    counted = counted.groupBy("hash", "word", "group").agg(F.sum("count").alias("count"))
+    within = F.when((F.col("group") >= 0) & (F.col("count") > 0), F.struct("group", "count"))
+    return counted.groupBy("hash", "word").agg(F.sum("count").alias("count"), F.collect_list(within).alias("groups"))
 
 
 def fit_lattice(words: DataFrame, pieces_: list[bytes], rounds: int = ROUNDS) -> Lattice:
@@ -190,28 +197,6 @@ def fit_lattice(words: DataFrame, pieces_: list[bytes], rounds: int = ROUNDS) ->
     return lattice
 
 
-def group_frequencies(documents: DataFrame, groups: list[str], index: SortedHashes) -> np.ndarray:
-    """How often each word of ``index`` occurs in the texts to learn from, by group."""
-    width = len(index.keys)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(groups) * width, np.int64)
-        for batch in batches:
-            group = pc.fill_null(pc.index_in(batch.column("group"), pa.array(groups, pa.string())), -1).to_numpy()
-            for start, end in pieces(batch.column("text")):
-                words = split_words(batch.column("text").slice(start, end - start))
-                place, of = index.find(words.hashes).astype(np.int64), np.repeat(group[start:end], np.diff(words.bounds))
-                hit = (place >= 0) & (of >= 0)
-                total += np.bincount(of[hit] * width + place[hit], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["cell", "count"])
-
-    found = documents.where("learn").select("text", "group").mapInArrow(count, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count")).toPandas()
-    counts = np.zeros(len(groups) * width)
-    counts[found["cell"].to_numpy(np.int64)] = found["count"]
-    return counts.reshape(len(groups), width)
-
-
 def score_documents(documents: DataFrame, pieces_: list[bytes], frequent: int = FREQUENT) -> DataFrame:
     """Scores every row of ``documents`` (doc_id, text, learn, group) by a model of the texts with ``learn``.
 
@@ -224,7 +209,8 @@ def score_documents(documents: DataFrame, pieces_: list[bytes], frequent: int =
     """
     ensure_checkpoint_dir(documents.sparkSession)
     documents = documents.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"), F.col("group").cast("string").alias("group"))
-    words = word_counts(documents).checkpoint()
+    sizes = documents.where("learn AND group IS NOT NULL").groupBy("group").count().orderBy("group").collect()
+    words = word_counts(documents, [r["group"] for r in sizes]).checkpoint()
     ends = documents.where("learn").count()
     known = words.where("count > 0")
     seen = known.agg(F.sum("count"), F.count(F.lit(1)), F.count(F.when(F.col("count") == 1, 1)), F.count(F.when(F.col("count") == 2, 1))).first()
@@ -241,20 +227,28 @@ def score_documents(documents: DataFrame, pieces_: list[bytes], frequent: int =
                 count = batch.column("count").to_numpy()
                 score = np.log10(np.maximum(count - discount, 0) / max(tokens, 1) + spelling + 1e-300)
                 base = np.log10((count + 1) / (tokens + kinds + 1))
-                yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("count"), pa.array(base), pa.array(score)], ["hash", "count", "base", "score"])
-
-    table = words.mapInArrow(spell, "hash long, count long, base double, score double").checkpoint()
-    common = table.where(F.col("count") > max(tokens / frequent, 1)).toPandas().sort_values("hash", key=lambda h: h.to_numpy().view(np.uint64))
+                yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("count"), pa.array(base), pa.array(score), batch.column("groups")], ["hash", "count", "base", "score", "groups"])
+
+    scored = words.mapInArrow(spell, "hash long, count long, base double, score double, groups array<struct<group: int, count: long>>").checkpoint()
+    mass = scored.where("count > 0").agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0] or 0.0
+    lengths = dict(scored.select(F.inline("groups")).groupBy("group").agg(F.sum("count")).collect())
+    # What a word gains within a group that has it, over one that draws it from all texts.
+    shares = F.array(*[F.lit(float((1 - SHARED) / SHARED * mass / lengths.get(g, 1))) for g in range(len(sizes))] or [F.lit(0.0)])
+    gain = F.transform("groups", lambda x: F.struct(x["group"].alias("group"), F.log10(1 + F.get(shares, x["group"]) * x["count"] / F.pow(F.lit(10.0), F.col("score"))).alias("gain")))
+    table = scored.withColumn("groups", gain).checkpoint()
+    common = table.where(F.col("count") > F.greatest(F.lit(tokens / frequent) * F.size("groups"), F.lit(max(tokens / frequent, 1))))
+    gains = common.select("hash", F.inline("groups")).toPandas()
+    common = common.select("hash", "base", "score").toPandas().sort_values("hash", key=lambda h: h.to_numpy().view(np.uint64))
     index = SortedHashes(common["hash"].to_numpy().view(np.uint64))
     common_base, common_score = common["base"].to_numpy(), common["score"].to_numpy()
-    sizes = documents.where("learn AND group IS NOT NULL").groupBy("group").count().orderBy(F.desc("count"), "group").limit(GROUPS).collect()
-    frequency = 10**common_score
-    within = group_frequencies(documents, [r["group"] for r in sizes], index) if len(common) and sizes else np.zeros((0, len(common)))
-    within = frequency.sum() * within / np.maximum(within.sum(axis=1, keepdims=True), 1)
-    # One row per group, and one for all texts together.
-    by_group = np.vstack([np.log10((1 - SHARED) * within + SHARED * frequency), common_score])
-    prior = np.array([*[r["count"] for r in sizes][: len(within)], 1.0])
+    # The gains of word i are those from gain_bounds[i] to gain_bounds[i + 1].
+    owner = index.find(gains["hash"].to_numpy(np.int64).view(np.uint64)).astype(np.int64)
+    order = np.argsort(owner, kind="stable")
+    gain_bounds = np.searchsorted(owner[order], np.arange(len(common) + 1))
+    gain_group, gain_value = gains["group"].to_numpy(np.int64)[order], gains["gain"].to_numpy(np.float64)[order]
+    prior = np.array([*[r["count"] for r in sizes], 1.0])
     prior = np.log10(prior / prior.sum())
+    width = len(sizes)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,30 +258,61 @@ def score_documents(documents: DataFrame, pieces_: list[bytes], frequent: int =
                 text = np.repeat(np.arange(len(part)), np.diff(words.bounds))
                 place = index.find(words.hashes)
                 hit = place >= 0
-                sums = [np.bincount(text[hit], x, len(part)) for x in (None, common_base[place[hit]])]
-                groups = np.stack([p + np.bincount(text[hit], scores[place[hit]], len(part)) for p, scores in zip(prior, by_group)])
-                most = groups.max(axis=0)
-                sums.append(most + np.log10((10 ** (groups - most)).sum(axis=0)))
+                sums = [np.bincount(text[hit], x, len(part)) for x in (None, common_base[place[hit]], common_score[place[hit]])]
+                first = gain_bounds[place[hit]]
+                copies = gain_bounds[place[hit] + 1] - first
+                at = np.arange(copies.sum()) + np.repeat(first - np.cumsum(copies) + copies, copies)
+                within = np.bincount(np.repeat(text[hit], copies) * width + gain_group[at], gain_value[at], len(part) * width).astype(np.float64)
+                within = pa.ListArray.from_arrays((np.arange(len(part) + 1) * width).astype(np.int32), within)
                 rare = np.bincount(text[~hit], minlength=len(part))
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(rare)).astype(np.int32), words.hashes[~hit].view(np.int64))
-                columns = [part.column("doc_id"), part.column("learn"), pa.array(np.diff(words.bounds).astype(np.int64)), pa.array(sums[0].astype(np.int64)), *[pa.array(s.astype(np.float64)) for s in sums[1:]], lists]
+                columns = [part.column("doc_id"), part.column("learn"), pa.array(np.diff(words.bounds).astype(np.int64)), pa.array(sums[0].astype(np.int64)), *[pa.array(s.astype(np.float64)) for s in sums[1:]], within, lists]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["doc_id", "learn", "n_words", "n_common", "base", "score", "rare"]
+    names = ["doc_id", "learn", "n_words", "n_common", "base", "score", "within", "rare"]
     kind = documents.schema["doc_id"].dataType.simpleString()
-    read = documents.mapInArrow(add_up, f"doc_id {kind}, learn boolean, n_words long, n_common long, base double, score double, rare array<long>")
+    read = documents.mapInArrow(add_up, f"doc_id {kind}, learn boolean, n_words long, n_common long, base double, score double, within array<double>, rare array<long>")
     read = read.checkpoint().withColumn("row", F.monotonically_increasing_id())
     rare = read.select("row", F.explode("rare").alias("hash")).join(table, "hash").groupBy("row")
-    rare = rare.agg(F.count(F.when(F.col("count") > 0, 1)).alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
+    rare = rare.agg(
+        F.count(F.when(F.col("count") > 0, 1)).alias("rare_known"),
+        F.sum("base").alias("rare_base"),
+        F.sum("score").alias("rare_score"),
+        F.flatten(F.collect_list("groups")).alias("gains"),
+    )
+
+    def mix_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            within = pc.list_flatten(batch.column("within")).to_numpy().reshape(len(batch), width)
+            group, value = pc.list_flatten(batch.column("gains")).flatten()
+            cell = pc.list_parent_indices(batch.column("gains")).to_numpy().astype(np.int64) * width + group.to_numpy()
+            within = within + np.bincount(cell, value.to_numpy(), len(batch) * width).reshape(len(batch), width)
+            within += prior[:-1] + np.log10(SHARED) * batch.column("known").to_numpy()[:, None]
+            terms = np.column_stack([within, np.full(len(batch), prior[-1])])
+            most = terms.max(axis=1)
+            score = batch.column("score").to_numpy() + most + np.log10((10 ** (terms - most[:, None])).sum(axis=1))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in mixed[:-1]], pa.array(score)], mixed)
+
     end_base, end_score = _log10((ends + 1) / (tokens + kinds + 1)), _log10(ends / tokens if ends else 1.0)
-    return read.drop("rare").join(rare, "row", "left").select(
+    mixed = ["doc_id", "learn", "n_words", "known", "base", "score"]
+    sums = read.drop("rare").join(rare, "row", "left").select(
+        "doc_id",
+        "learn",
+        "n_words",
+        (F.col("n_common") + F.coalesce("rare_known", F.lit(0))).alias("known"),
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
+        "within",
+        "gains",
+    )
+    return sums.mapInArrow(mix_groups, f"doc_id {kind}, learn boolean, n_words long, known long, base double, score double").select(
         "doc_id",
         "learn",
         (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("n_common") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        (F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + end_base).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", F.lit(0.0)) + end_score).alias("score"),
+        (F.col("base") + end_base).alias("base_score"),
+        (F.col("score") + end_score).alias("score"),
     )
 
 

@@ -43,3 +43,18 @@ def test_counts_and_scores(spark):
         assert -1e6 < row.score <= 0
     assert score_documents(df.limit(0), pieces).count() == 0
     assert score_documents(df.withColumn("learn", df.learn & False), pieces).count() == 6
+
+
+def test_every_group_counts_for_frequent_and_rare_words(spark):
+    """Twenty made-up languages; the last has the fewest texts."""
+    rows = [(100 * g + i, " ".join(f"w{g}x{k}" for k in range(12)), True, f"l{g:02}") for g in range(20) for i in range(22 - g)]
+    rows.append((9999, " ".join(f"w19x{k}" for k in range(12)), False, None))
+    df = spark.createDataFrame(rows, "doc_id long, text string, learn boolean, group string")
+    pieces = [bytes([b]) for b in range(256)]
+
+    def score(documents, **options):
+        return score_documents(documents, pieces, **options).where("doc_id = 9999").first().score
+
+    grouped = score(df)
+    assert grouped > score(df.withColumn("group", df.group.substr(1, 0))) + 5
+    assert math.isclose(grouped, score(df, frequent=1), rel_tol=1e-9)
