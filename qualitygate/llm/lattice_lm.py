@@ -38,7 +38,6 @@ from qualitygate.sources.tables import ensure_checkpoint_dir, load_table
 
 # Words with over 1 / FREQUENT of all training tokens for each group they occur in; there can't be more than FREQUENT such pairs.
 FREQUENT = 1_000_000
-LONGEST_PIECE = 10
 # Part of a group's words that are drawn from all texts.
 SHARED = 0.05
 ROUNDS = 2
@@ -50,25 +49,27 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def vocabulary_pieces(tokenizer: str) -> list[bytes]:
-    """The distinct pieces of a byte-level vocabulary in its order, and every single byte."""
-    model = json.loads(tokenizer)["model"]
+    """The distinct pieces of a byte-level vocabulary in its order, and every single byte; control tokens spell nothing."""
+    given = json.loads(tokenizer)
+    model, control = given["model"], {t["content"] for t in given.get("added_tokens") or [] if t.get("special")}
     byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
     end = model["end_of_word_suffix"] or ""
     found = dict.fromkeys(bytes([b]) for b in range(256))
     for token in sorted(model["vocab"], key=model["vocab"].get):
         plain = token.removesuffix(end) if end else token
-        if 0 < len(plain) <= LONGEST_PIECE:
+        if plain and token not in control:
             found[bytes(byte_of[c] for c in plain)] = None
     return list(found)
 
 
 @dataclass
 class Lattice:
-    """Subword pieces by hash, with log scores; a word ends after each piece with probability ``stop``."""
+    """Subword pieces of up to ``longest`` bytes by hash, with log scores; a word ends after each piece with probability ``stop``."""
 
     table: SortedHashes
     scores: np.ndarray
     stop: float
+    longest: int
 
     @classmethod
     def from_pieces(cls, pieces_: list[bytes]) -> Lattice:
@@ -76,7 +77,7 @@ class Lattice:
         order = np.argsort(hashes)
         rank = np.arange(len(pieces_)) + 10.0
         scores = -np.log(rank) - np.log((1 / rank).sum())
-        return cls(SortedHashes(hashes[order]), scores[order], 0.3)
+        return cls(SortedHashes(hashes[order]), scores[order], 0.3, max(map(len, pieces_)))
 
     def edges(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Start, end, piece and end's distance from the word's start for every piece in words that end at ``ends``."""
@@ -84,7 +85,7 @@ class Lattice:
         left = np.repeat(ends, lengths) - np.arange(len(data))
         total, power, at = np.zeros(len(data), np.uint64), np.uint64(1), np.arange(len(data))
         starts, stops, found = [], [], []
-        for size in range(1, LONGEST_PIECE + 1):
+        for size in range(1, self.longest + 1):
             at = at[left[at] >= size]
             if not len(at):
                 break
@@ -193,7 +194,7 @@ def fit_lattice(words: DataFrame, pieces_: list[bytes], rounds: int = ROUNDS) ->
         # A tenth of a count keeps every piece possible.
         expected = np.full(len(lattice.scores), 0.1)
         expected[list(found)] += list(found.values())
-        lattice = Lattice(lattice.table, np.log(expected / expected.sum()), min(distinct / sum(found.values()), 0.99))
+        lattice = Lattice(lattice.table, np.log(expected / expected.sum()), min(distinct / sum(found.values()), 0.99), lattice.longest)
     return lattice
 
 

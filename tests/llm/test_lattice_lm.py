@@ -1,12 +1,13 @@
 """The lattice against plain recursion, and document scores against plain counting."""
 
+import json
 import math
 import re
 from collections import Counter
 
 import numpy as np
 
-from qualitygate.llm.lattice_lm import Lattice, _piece_hash, score_documents
+from qualitygate.llm.lattice_lm import Lattice, _piece_hash, score_documents, vocabulary_pieces
 
 PIECES = [b"a", b"b", b"c", b"ab", b"bc", b"abc", b"ca"]
 
@@ -28,6 +29,16 @@ def test_all_segmentations_count():
     assert np.allclose(np.exp(found), [by_recursion(lattice, w) for w in words])
 
 
+def test_long_pieces_count():
+    vocabulary = {"international</w>": 0, "<|endoftext|>": 1}
+    tokenizer = {"added_tokens": [{"content": "<|endoftext|>", "special": True}], "model": {"end_of_word_suffix": "</w>", "vocab": vocabulary}}
+    pieces = vocabulary_pieces(json.dumps(tokenizer))
+    assert b"international" in pieces and b"<|endoftext|>" not in pieces
+    lattice, word = Lattice.from_pieces(pieces), b"internationally"
+    found = lattice.log_probabilities(np.frombuffer(word, np.uint8), np.array([len(word)]))
+    assert np.allclose(np.exp(found), by_recursion(lattice, word), atol=0)
+
+
 def test_counts_and_scores(spark):
     texts = {1: "The cat\tthe CAT", 2: "a cat " * 40, 3: None, 4: "", 5: "unseen cat", 6: "b" * 20_000}
     rows = [(i, t, i not in (5, 6), "en" if i < 3 else None) for i, t in texts.items()]
