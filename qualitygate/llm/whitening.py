@@ -63,12 +63,15 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         rest = value - a * left - b * right
         middle = (a + b) * value - a * b * (left + right)
         root = np.sqrt(np.maximum(middle**2 - 4 * a * b * value * rest, 0))
-        step = np.where(middle <= 0, (middle - root) / (2 * rest), 2 * a * b * value / (middle + root))
-        step[-1] = a[-1] + a[-1] ** 2 * left[-1] / rest[-1]
+        # Where the step isn't a number or leaves the bracket, the bracket is halved.
+        with np.errstate(divide="ignore", invalid="ignore"):
+            step = np.where(middle <= 0, (middle - root) / (2 * rest), 2 * a * b * value / (middle + root))
+            step[-1] = a[-1] + a[-1] ** 2 * left[-1] / rest[-1]
         after = x + step
-        after = np.where((after > low) & (after < high), after, (low + high) / 2)
+        after = np.where((after >= low) & (after <= high) & (after != 0), after, (low + high) / 2)
         moved, x = np.abs(after - x), after
-        if (moved <= 4 * EPS * np.abs(x)).all():
+        # Steps shrink quadratically, so the next one would be lost in rounding.
+        if (moved <= 1e-8 * np.abs(x)).all():
             break
     return gaps - x[:, None]
 
