@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from qualitygate.functions.records import strip_unicode_space
 from qualitygate.functions.rules import BLANK_KEYWORD, INVALID_VALUE, col
 from qualitygate.operators.profile import NEAR_MISS_FORMS
+from qualitygate.sources.tables import ensure_checkpoint_dir
 
 NUMERIC_FIELDS = ("age", "salary", "experience_years", "performance_rating", "bonus")
 # Youngest working age: experience beyond age minus this is impossible.
@@ -84,7 +85,8 @@ def train_and_score(
 
     Returns (src_file, line_no, defect_score) with the score in [0, 1].
     """
-    features = line_features(feed, fields).cache()
+    ensure_checkpoint_dir(feed.sparkSession)
+    features = line_features(feed, fields).checkpoint()
     train = (
         reviews.where(F.col("review_id") % holdout_every != 0)
         .select("src_file", "line_no", F.col("is_defect").cast("double").alias("label"))

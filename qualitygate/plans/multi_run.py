@@ -32,6 +32,7 @@ from qualitygate.spec import (
     NO_RULE_SET,
     UNKNOWN_RULE,
     RuleSet,
+    RuleSetError,
     Target,
     load_rule_sets,
     load_targets,
@@ -153,6 +154,7 @@ def run_targets(
         if errs:
             outcomes.append(TargetOutcome(t, FAILED, "; ".join(errs)))
             stopped = True
+            raised = RuleSetError("; ".join(errs))
             continue
         try:
             source = load_source(t.source_table)

@@ -15,13 +15,14 @@ One run over one table:
    rerun after a stop leaves the same outputs.
 
 The distinct records and key statistics are persisted for the three writes and
-released afterwards; a lost executor only recomputes its lost blocks.
+released afterwards; a lost executor only recomputes its lost blocks.  A caller that
+goes on with the status rows gets them from a checkpoint, so nothing stays cached.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Sequence
 
 from pyspark import StorageLevel
@@ -36,6 +37,7 @@ from qualitygate.operators.salted_split import SaltedSplit
 from qualitygate.operators.skew import DEFAULT_HOT_SHARE
 from qualitygate.operators.validate import validate_table
 from qualitygate.sources.parquet import STATIC, read_partitioned, write_partitioned
+from qualitygate.sources.tables import ensure_checkpoint_dir
 from qualitygate.spec import RuleSet, RuleSetError
 
 STATUS, DUPLICATE, NON_DUPLICATE = "status", "duplicate", "non_duplicate"
@@ -72,12 +74,6 @@ class RunResult:
     def path(self, output: str) -> str:
         return output_path(self.root, output)
 
-    def release(self) -> None:
-        """Unpersist the intermediates a run kept cached (``keep_cached=True``)."""
-        if self.plan is not None:
-            self.plan.stats.unpersist()
-            self.plan.distinct.unpersist()
-
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         schema = self.schemas[output]
         return read_partitioned(
@@ -141,7 +137,7 @@ def run_quality(
     overwrite: str = STATIC,
     skip_empty_duplicates: bool = False,
     hot_share: float = DEFAULT_HOT_SHARE,
-    keep_cached: bool = False,
+    keep_status: bool = False,
 ) -> RunResult:
     """Run the whole job on ``df`` and write ``status/``, ``duplicate/`` and ``non_duplicate/`` under ``out_root``.
 
@@ -149,8 +145,8 @@ def run_quality(
     only the partitions of this run date and keeps earlier dates.  With
     ``skip_empty_duplicates`` an empty duplicate side writes nothing (leaving
     any earlier folder in place); by default it is written, so stale rows go.
-    With ``keep_cached`` the persisted intermediates stay cached so that the
-    returned plan's outputs can be read again without recomputation.
+    With ``keep_status`` the returned plan's ``status`` is a checkpoint: its rows can
+    be read again, with partition values exactly as landed, without recomputation.
     """
     stamp = run_date_text(spark, run_date)
     plan = plan_run(df, keys=keys, rule_set=rule_set, run_date=stamp, fields=fields, hot_share=hot_share)
@@ -161,9 +157,13 @@ def run_quality(
 
     plan.distinct.persist(StorageLevel.MEMORY_AND_DISK)
     plan.stats.persist(StorageLevel.MEMORY_AND_DISK)
+    if keep_status:
+        ensure_checkpoint_dir(spark)
     schemas: dict[str, T.StructType] = {}
     written: dict[str, bool] = {}
     try:
+        if keep_status:
+            plan = replace(plan, status=plan.status.checkpoint())
         for name in (STATUS, DUPLICATE, NON_DUPLICATE):
             out = plan.output(name)
             schemas[name] = out.schema
@@ -174,9 +174,8 @@ def run_quality(
             written[name] = True
         counts = run_counts(plan, keys, rule_set, [f for f in plan.non_duplicate.columns if f != RUN_DATE_COLUMN])
     finally:
-        if not keep_cached:
-            plan.stats.unpersist()
-            plan.distinct.unpersist()
+        plan.stats.unpersist()
+        plan.distinct.unpersist()
     return RunResult(table_name, stamp, out_root, parts, schemas, written, plan, counts)
 
 

@@ -152,7 +152,7 @@ FAILURE_REASONS_SQL = "SELECT {load}, {cols} FROM employee_feed".format(
     load=_LOAD,
     cols=", ".join(
         f"CASE WHEN {Q.ok_sql(f, r)} THEN NULL ELSE coalesce((SELECT error_message FROM rule_spec "
-        f"WHERE table_name = 'employee' AND field_name = '{f}'), 'Validation failed for column: {f}') "
+        f"WHERE table_name = 'employee' AND field_name = '{f}'), '{f} has to pass {', '.join(r)}') "
         f"END AS failure_reason_{f}"
         for f, r, _ in Q.EMPLOYEE_CHECKS
     ),

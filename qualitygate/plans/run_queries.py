@@ -50,7 +50,7 @@ FIELDS = list(EMPLOYEE_FIELDS)
 EARLIER_RUN_CUTOFF = _dt.datetime(2026, 4, 1, tzinfo=_dt.timezone.utc)
 
 
-def employee_run(spark: SparkSession, sf_dir: str, *, keep_cached: bool = False) -> RunResult:
+def employee_run(spark: SparkSession, sf_dir: str, *, keep_status: bool = False) -> RunResult:
     """The employee job over the whole feed, written to a fresh folder."""
     return run_quality(
         spark,
@@ -61,7 +61,7 @@ def employee_run(spark: SparkSession, sf_dir: str, *, keep_cached: bool = False)
         out_root=fresh_folder(spark, "employee-run"),
         partition_columns=EMPLOYEE_PARTITIONS,
         run_date=FEED_RUN_DATE,
-        keep_cached=keep_cached,
+        keep_status=keep_status,
     )
 
 
@@ -70,7 +70,7 @@ def employee_quality_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Returns the status rows with values exactly as landed.
     """
-    return employee_run(spark, sf_dir, keep_cached=True).plan.status
+    return employee_run(spark, sf_dir, keep_status=True).plan.status
 
 
 def payroll_quality_run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def payroll_quality_run(spark: SparkSession, sf_dir: str) -> DataFrame:
         out_root=fresh_folder(spark, "payroll-run"),
         partition_columns=PAYROLL_PARTITIONS,
         run_date=FEED_RUN_DATE,
-        keep_cached=True,
+        keep_status=True,
     )
     return result.plan.status
 

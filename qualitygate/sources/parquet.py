@@ -105,6 +105,19 @@ def register_external_table(
     return spark.table(name)
 
 
+def external_path(spark: SparkSession, path: str) -> str:
+    """``path`` as an address with its file system, which is how the catalog names it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def external_location(spark: SparkSession, name: str) -> str | None:
+    """The folder of the external table ``name``; None if there is no such table."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType != "EXTERNAL":
+        return None
+    return external_path(spark, spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"])
+
+
 def _create_partitioned(
     spark: SparkSession, name: str, path: str, schema: T.StructType, partition_columns: Sequence[str]
 ) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_of_uri(uri: str) -> str:
+    """The path that Spark reads a file by, from the escaped address in its ``_metadata``."""
+    return unquote(uri)
+
+
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(base_dir, name))

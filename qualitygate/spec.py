@@ -53,10 +53,8 @@ class FieldSpec:
 
     @property
     def message(self) -> str:
-        """Failure text: the configured message, or a generic one when none is set."""
-        if self.error_message:
-            return self.error_message
-        return f"Validation failed for column: {self.name}"
+        """Failure text: the configured message, or the rules that the field has to pass."""
+        return self.error_message or f"{self.name} has to pass {', '.join(self.rules)}"
 
 
 @dataclass(frozen=True)

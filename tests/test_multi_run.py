@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from qualitygate.plans.multi_run import configured_run
+from qualitygate.spec import RuleSetError
 
 
 def test_a_missing_source_fails_its_own_target(spark, sf001, tmp_path):
@@ -23,3 +24,10 @@ def test_a_missing_source_fails_its_own_target(spark, sf001, tmp_path):
     with pytest.raises(AnalysisException):
         configured_run(spark, str(tables), str(tmp_path / "again"), "2026-07-01")
     assert spark.read.parquet(str(tmp_path / "again" / "run_report")).count() == 3
+
+
+def test_an_unusable_rule_set_is_raised_after_the_report(spark, sf001, tmp_path):
+    with pytest.raises(RuleSetError):
+        configured_run(spark, sf001, str(tmp_path / "out"), "2026-07-01")
+    outcomes = [r["outcome"] for r in spark.read.parquet(str(tmp_path / "out" / "run_report")).collect()]
+    assert "failed" in outcomes

@@ -176,3 +176,9 @@ def test_configuration_problems(spark):
         ("t2", "zip", "", "missing_column"),
         ("t3", "", "", "no_rule_set"),
     ]
+
+
+def test_nothing_stays_cached(spark, records, root):
+    result = run(spark, records, root, keep_status=True)
+    assert {r["department"] for r in result.plan.status.collect()} == {"Sales", "", "HR"}
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -9,6 +9,7 @@ from qualitygate.plans import (
     identity_queries,
     multi_run,
     payroll_queries,
+    record_queries,
     report_queries,
     rule_queries,
     run_queries,
@@ -74,6 +75,11 @@ CASES = [
     (payroll_queries.payroll_key_conflict_groups, payroll_queries.PAYROLL_CONFLICTS_SQL),
     (payroll_queries.payroll_conflict_amounts, payroll_queries.PAYROLL_AMOUNTS_SQL),
     (report_queries.rule_failures_by_file, report_queries.RULE_FAILURES_SQL),
+    (record_queries.employee_version_history, record_queries.EMPLOYEE_VERSIONS_SQL),
+    (record_queries.defect_episodes, record_queries.DEFECT_EPISODES_SQL),
+    (record_queries.golden_employee_run, record_queries.GOLDEN_EMPLOYEES_SQL),
+    (record_queries.field_drift_alerts, record_queries.FIELD_DRIFT_SQL),
+    (record_queries.department_payroll_run, record_queries.DEPARTMENT_PAYROLL_SQL),
 ]
 
 
