@@ -1,151 +1,200 @@
 """Streaming versions of the quality jobs over a landing folder.
 
-Each job reads the landing folder as a stream, keeps progress and state in a
-checkpoint under its output folder, and writes to Parquet sinks.  Running a
-job again resumes from its checkpoint: files already processed are not read
-again and state carries over, so output is neither lost nor repeated.
+Files land in time order.  Every micro-batch is reduced by built-in aggregates and
+written to a folder of its own, ``<output>/batch=<id>``, so all outputs reflect what has
+landed so far after each batch.  A batch looks only at folders of earlier ones and
+replaces its own, so a batch that is repeated after a stop neither loses nor doubles
+anything.  Progress is kept in a checkpoint under the output folder; running a job
+again goes on from there.
 
-* ``exact_copy_drop``: every distinct record once, with its earliest line;
 * ``replay_filter``: every (src_file, line_no) once, from its first delivery;
-* ``key_conflict_alerts``: one alert per id, when a second distinct record lands;
-* ``daily_quality_counts``: lines and invalid lines per extract date, with a
-  watermark on the extract date so old dates' state is dropped;
-* ``status_stream``: the unique/duplicate split and verdicts kept current.
-
-Sinks written through ``foreachBatch`` write each micro-batch into its own
-``batch=<id>`` folder in overwrite mode, so a micro-batch replayed after a
-failure replaces its own output instead of doubling it.
+* ``exact_copy_drop``: every distinct record once, with its earliest line;
+* ``RecordStream``: the same records, and with them each key's number of records, an
+  alert when a key gets its second one, and the ``status`` and ``duplicate`` outputs;
+* ``daily_quality_counts``: lines and invalid lines per extract date, with a watermark
+  on the extract date so old dates' state is dropped.
 """
 
 from __future__ import annotations
 
-from typing import Iterator, Sequence
+from typing import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from qualitygate.functions.records import RUN_DATE_COLUMN
+from qualitygate.functions.records import RUN_DATE_COLUMN, record_struct
 from qualitygate.functions.rules import any_invalid, col
 from qualitygate.operators import duplicates as D
 from qualitygate.operators.skew import hot_split_join
 from qualitygate.operators.validate import validate_table
 from qualitygate.sources.parquet import write_partitioned
+from qualitygate.sources.snapshots import complete_versions
 from qualitygate.spec import RuleSet
-from qualitygate.streaming.first_seen import first_seen
 from qualitygate.streaming.landing import landing_stream, run_until_caught_up
 
 LINE_ORDER = ("landed_at", "src_file", "line_no")
+RECORDS, KEYS, ALERTS, STATUS, DUPLICATE = "records", "keys", "alerts", "status", "duplicate"
 
 
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _append_sink(stream: DataFrame, root: str, name: str):
-    return stream.writeStream.format("parquet").outputMode("append").option("path", _path(root, name))
-
+def _digest(columns: Sequence[str]) -> Column:
+    """A binary digest by which rows are equal exactly if all ``columns`` are; NULL equals NULL."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[col(c) for c in columns])), 256))
 
-def _batch_sink(root: str, name: str):
-    target = _path(root, name)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id:010d}")
+class BatchSink:
+    """Rows written by micro-batches, each in its own folder under ``root/name``."""
 
-    return write
+    def __init__(self, root: str, name: str, schema: T.StructType):
+        self.path, self.schema = _path(root, name), schema
 
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Replaces what the batch wrote before, and returns it as written."""
+        path = f"{self.path}/batch={batch_id:010d}"
+        rows.select(*[col(c) for c in self.schema.names]).write.mode("overwrite").parquet(path)
+        return rows.sparkSession.read.schema(self.schema).parquet(path)
 
-def read_sink(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Rows of an append sink (through its commit log, so partial files are never read)."""
-    return spark.read.schema(schema).parquet(_path(root, name))
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """All rows with their ``batch`` number, or those of batches ``before`` one."""
+        schema = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
+        paths = [path for number, path in complete_versions(spark, self.path, "batch") if before is None or number < before]
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Rows of a per-batch sink with their ``batch`` number."""
-    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
-    return spark.read.schema(full).parquet(_path(root, name))
+class FirstSeen:
+    """Keeps, for every value of ``keys``, the first row by ``order`` from the batch in which it first lands."""
 
+    def __init__(self, root: str, name: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str]):
+        self.columns, self.keys, self.order = schema.names, list(keys), list(order)
+        self.sink = BatchSink(root, name, T.StructType([*schema.fields, T.StructField("digest", T.BinaryType())]))
 
-# Exact copies and replays.
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Writes the rows whose keys no earlier batch had, and returns them."""
+        rest = [c for c in self.columns if c not in self.keys and c not in self.order]
+        first = batch.groupBy(*[col(k) for k in self.keys]).agg(F.min(F.struct(*[col(c) for c in [*self.order, *rest]])).alias("__row"))
+        rows = first.select(*[col(k) for k in self.keys], *[F.col("__row").getField(c).alias(c) for c in [*self.order, *rest] if c not in self.keys])
+        seen = self.sink.read(batch.sparkSession, before=batch_id).select("digest")
+        return self.sink.write(rows.withColumn("digest", _digest(self.keys)).join(seen, "digest", "left_anti"), batch_id)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.sink.read(spark).select(*[col(c) for c in self.columns])
 
-def exact_copy_drop(
-    spark: SparkSession, landing: str, schema: T.StructType, fields: Sequence[str], out_root: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Emit each distinct record once with the load columns of its earliest line; returns the sink."""
-    stream = landing_stream(spark, landing, schema, files_per_batch)
-    cols = list(fields) + list(LINE_ORDER)
-    firsts = first_seen(stream.select(*[col(c) for c in cols]), fields, LINE_ORDER)
-    out_cols = list(fields) + ["src_file", "line_no", "landed_at"]
-    run_until_caught_up(_append_sink(firsts.select(*out_cols), out_root, "records"), _path(out_root, "_checkpoint_records"))
-    return read_sink(spark, out_root, "records", firsts.select(*out_cols).schema)
 
+def _run(stream: DataFrame, step: Callable[[DataFrame, int], object], root: str, mode: str = "append") -> None:
+    run_until_caught_up(stream.writeStream.outputMode(mode).foreachBatch(lambda batch, i: step(batch, i) and None), _path(root, "_checkpoint"))
 
-def replay_filter(
-    spark: SparkSession, landing: str, schema: T.StructType, out_root: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Emit each landed line once, from its first delivery; returns the sink."""
-    stream = landing_stream(spark, landing, schema, files_per_batch)
-    firsts = first_seen(stream, ["src_file", "line_no"], ["landed_at"])
-    run_until_caught_up(_append_sink(firsts, out_root, "lines"), _path(out_root, "_checkpoint_lines"))
-    return read_sink(spark, out_root, "lines", schema)
 
+def _selected(schema: T.StructType, columns: Sequence[str]) -> T.StructType:
+    return T.StructType([schema[c] for c in columns])
 
-# Key conflicts.
 
-ALERT_SCHEMA = "id string, conflict_at timestamp"
-ALERT_STATE = "versions long, first_us long, second_us long, alerted boolean"
+def exact_copy_drop(
+    spark: SparkSession, landing: str, schema: T.StructType, fields: Sequence[str], out_root: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Emits each distinct record once with the load columns of its earliest line; returns all emitted so far."""
+    columns = [*fields, "src_file", "line_no", "landed_at"]
+    records = FirstSeen(out_root, RECORDS, _selected(schema, columns), fields, LINE_ORDER)
+    _run(landing_stream(spark, landing, schema, files_per_batch).select(*columns), records.add, out_root)
+    return records.read(spark)
 
 
-def _alert_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    versions, first_us, second_us, alerted = state.get if state.exists else (0, None, None, False)
-    times: list[int] = []
-    for pdf in batches:
-        versions += len(pdf)
-        stamps = pd.to_datetime(pdf["landed_at"], utc=True)
-        times.extend(int(t.value // 1000) for t in stamps.nsmallest(2))
-    known = [t for t in (first_us, second_us) if t is not None]
-    smallest = sorted(known + times)[:2]
-    first_us = smallest[0] if smallest else None
-    second_us = smallest[1] if len(smallest) > 1 else None
-    fire = versions >= 2 and not alerted
-    state.update((versions, first_us, second_us, alerted or fire))
-    if fire:
-        at = pd.Timestamp(second_us * 1000, tz="UTC")
-        yield pd.DataFrame({"id": [key[0]], "conflict_at": [at]})
+def replay_filter(spark: SparkSession, landing: str, schema: T.StructType, out_root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Emits each landed line once, from its first delivery; returns all emitted so far."""
+    lines = FirstSeen(out_root, "lines", schema, ["src_file", "line_no"], ["landed_at"])
+    _run(landing_stream(spark, landing, schema, files_per_batch), lines.add, out_root)
+    return lines.read(spark)
 
 
-def key_conflict_alerts(
-    spark: SparkSession, records_root: str, records_schema: T.StructType, out_root: str, key: str = "id"
-) -> DataFrame:
-    """Alert once per key when its second distinct record lands.
+class RecordStream:
+    """The quality run kept current over a landing folder.
 
-    Reads the distinct-record sink of ``exact_copy_drop`` as a stream (each
-    record arrives once, at its first landing).  Per key the state keeps the
-    number of records and the two earliest landing times.  Returns every alert
-    with the key's final number of distinct records.
+    Each batch adds its new distinct records, then the changed state of their keys: the
+    number of distinct records, the smallest one and the two earliest landing times.  An
+    alert goes out in the batch in which a key gets its second record.  With a
+    ``rule_set``, ``status`` and ``duplicate`` are then written anew, partitioned by
+    ``partition_columns``.
     """
-    records = spark.readStream.schema(records_schema).parquet(_path(records_root, "records"))
-    alerts = (
-        records.where(col(key).isNotNull())
-        .select(col(key).alias("id"), "landed_at")
-        .groupBy("id")
-        .applyInPandasWithState(_alert_step, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    run_until_caught_up(_append_sink(alerts, out_root, "alerts"), _path(out_root, "_checkpoint_alerts"))
-    sent = read_sink(spark, out_root, "alerts", alerts.schema)
-    versions = (
-        read_sink(spark, records_root, "records", records_schema)
-        .where(col(key).isNotNull())
-        .groupBy(col(key).alias("__k"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("versions"))
-    )
-    return sent.join(versions, F.col("id") == F.col("__k"), "inner").select("id", "conflict_at", "versions")
 
-
-# Daily counts with bounded state.
+    def __init__(
+        self,
+        spark: SparkSession,
+        schema: T.StructType,
+        fields: Sequence[str],
+        keys: Sequence[str],
+        out_root: str,
+        rule_set: RuleSet | None = None,
+        run_date: str = "",
+        partition_columns: Sequence[str] = (RUN_DATE_COLUMN,),
+    ):
+        self.spark, self.schema, self.fields, self.root = spark, schema, list(fields), out_root
+        self.keys, self.group = list(keys), D.group_key_names(keys)
+        self.rule_set, self.run_date, self.partition_columns = rule_set, run_date, list(partition_columns)
+        columns = [*fields, "src_file", "line_no", "landed_at"]
+        self.records = FirstSeen(out_root, RECORDS, _selected(schema, columns), fields, LINE_ORDER)
+        names = [T.StructField(g, schema[k].dataType) for g, k in zip(self.group, keys)]
+        counts = [T.StructField("versions", T.LongType()), T.StructField("earlier_versions", T.LongType())]
+        state = [T.StructField("first", _selected(schema, fields)), T.StructField("times", T.ArrayType(T.TimestampType()))]
+        self.states = BatchSink(out_root, KEYS, T.StructType([T.StructField("key", T.BinaryType()), *names, *counts, *state]))
+        self.alerts = BatchSink(out_root, ALERTS, T.StructType([*[schema[k] for k in keys], T.StructField("conflict_at", T.TimestampType())]))
+
+    def run(self, landing: str, files_per_batch: int | None = None) -> None:
+        """Takes up everything that has landed since the last run."""
+        stream = landing_stream(self.spark, landing, self.schema, files_per_batch)
+        _run(stream.select(*[col(c) for c in self.records.columns]), self._step, self.root)
+
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.records.add(batch, batch_id).select("landed_at", *D.group_key_columns(self.keys), record_struct(self.fields).alias("record"))
+        states = self.states.write(self._changed_states(new.withColumn("key", _digest(self.group)), batch_id), batch_id)
+        second = states.where(col(self.group[0]).isNotNull() & (F.col("earlier_versions") < 2) & (F.col("versions") > 1))
+        self.alerts.write(second.select(*[col(g).alias(k) for g, k in zip(self.group, self.keys)], F.col("times")[1].alias("conflict_at")), batch_id)
+        if self.rule_set:
+            write_partitioned(self.status(), _path(self.root, STATUS), self.partition_columns)
+            write_partitioned(self.duplicates(), _path(self.root, DUPLICATE), self.partition_columns)
+
+    def _changed_states(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The state of every key with new records: what it was, and what they add."""
+        names = [F.first(g).alias(g) for g in self.group]
+        added = new.groupBy("key").agg(*names, F.count(F.lit(1)).alias("versions"), F.min("record").alias("first"))
+        # Two times per key are enough, and Spark drops the others before it shuffles.
+        place = F.row_number().over(Window.partitionBy("key").orderBy("landed_at"))
+        earliest = new.select("key", "landed_at").withColumn("place", place).where("place <= 2").groupBy("key").agg(F.collect_list("landed_at").alias("times"))
+        added = added.join(earliest, "key").withColumn("earlier_versions", F.lit(0).cast("long"))
+        known = self._latest(self.states.read(new.sparkSession, before=batch_id)).join(added.select("key"), "key", "left_semi")
+        both = added.unionByName(known.withColumn("earlier_versions", F.col("versions")))
+        times = F.slice(F.array_sort(F.flatten(F.collect_list("times"))), 1, 2).alias("times")
+        sums = [F.sum(c).alias(c) for c in ("versions", "earlier_versions")]
+        return both.groupBy("key").agg(*names, *sums, F.min("first").alias("first"), times)
+
+    def _latest(self, states: DataFrame) -> DataFrame:
+        names = [*self.group, "versions", "first", "times"]
+        return states.groupBy("key").agg(F.max_by(F.struct(*names), "batch").alias("s")).select("key", *[F.col("s").getField(n).alias(n) for n in names])
+
+    def key_states(self) -> DataFrame:
+        """(key, group key columns, versions, first, times) of every key as of the last batch."""
+        return self._latest(self.states.read(self.spark))
+
+    def conflict_alerts(self) -> DataFrame:
+        """(keys, conflict_at, versions): all alerts so far, with the key's present number of distinct records."""
+        keys = self.key_states().select(*[col(g).alias(k) for g, k in zip(self.group, self.keys)], "versions")
+        return self.alerts.read(self.spark).drop("batch").join(keys, self.keys)
+
+    def status(self) -> DataFrame:
+        """The unique records so far, with their verdicts."""
+        unique = self.key_states().where(col(self.group[0]).isNull() | (F.col("versions") == 1))
+        records = unique.select(*[F.col("first").getField(f).alias(f) for f in self.fields])
+        return validate_table(records, self.rule_set).select("*", F.lit(self.run_date).alias(RUN_DATE_COLUMN))
+
+    def duplicates(self) -> DataFrame:
+        """The records so far whose key has several; of the NULL key's, all but the smallest."""
+        records = self.records.read(self.spark).select(*[col(f) for f in self.fields], *D.group_key_columns(self.keys))
+        tagged = hot_split_join(records, self.key_states().select(*self.group, "versions", "first"), self.group, weight="versions")
+        null_key = col(self.group[0]).isNull()
+        surplus = (~null_key & (F.col("versions") > 1)) | (null_key & ~record_struct(self.fields).eqNullSafe(F.col("first")))
+        return tagged.where(surplus).select(*[col(f) for f in self.fields], F.lit(self.run_date).alias(RUN_DATE_COLUMN))
 
 
 def daily_quality_counts(
@@ -159,8 +208,8 @@ def daily_quality_counts(
 ) -> DataFrame:
     """Lines and invalid lines per extract date; state older than ``lateness`` is dropped.
 
-    The aggregation runs in update mode; each micro-batch's changed dates go to
-    their own batch folder, and the result is the latest value per date.
+    The aggregation runs in update mode; each micro-batch writes the dates that it
+    changed, and the result is the latest value per date.
     """
     stream = landing_stream(spark, landing, schema, files_per_batch)
     counts = (
@@ -170,102 +219,7 @@ def daily_quality_counts(
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("__inv").cast("long")).alias("invalid_lines"))
         .select(F.to_date("__event").alias("extract_date"), "lines", "invalid_lines")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_sink(out_root, "daily"))
-    run_until_caught_up(writer, _path(out_root, "_checkpoint_daily"))
-    rows = read_batches(spark, out_root, "daily", counts.schema)
-    latest = rows.groupBy("extract_date").agg(F.max(F.struct("batch", "lines", "invalid_lines")).alias("__l"))
-    return latest.select(
-        "extract_date",
-        F.col("__l.lines").cast("bigint").alias("lines"),
-        F.col("__l.invalid_lines").cast("bigint").alias("invalid_lines"),
-    )
-
-
-# The quality run kept current.
-
-
-def status_stream(
-    spark: SparkSession,
-    landing: str,
-    schema: T.StructType,
-    fields: Sequence[str],
-    keys: Sequence[str],
-    out_root: str,
-    files_per_batch: int | None = None,
-) -> None:
-    """Keep the distinct records and per-key statistics current as files land.
-
-    Stage one drops exact copies (streaming deduplication, its state in the
-    checkpoint) into the ``distinct`` sink.  Stage two reads that sink as a
-    stream and maintains, per key, the number of distinct records and the
-    smallest one (a streaming aggregation in update mode, partial per task),
-    appending each micro-batch's changed keys to ``key_state``.
-    """
-    stream = landing_stream(spark, landing, schema, files_per_batch)
-    distinct = stream.select(*[col(f) for f in fields]).dropDuplicates(list(fields))
-    run_until_caught_up(_append_sink(distinct, out_root, "distinct"), _path(out_root, "_checkpoint_distinct"))
-
-    records = spark.readStream.schema(distinct.schema).parquet(_path(out_root, "distinct"))
-    stats = D.key_versions(records, keys, fields)
-    writer = stats.writeStream.outputMode("update").foreachBatch(_batch_sink(out_root, "key_state"))
-    run_until_caught_up(writer, _path(out_root, "_checkpoint_key_state"))
-
-
-def _current_stats(spark: SparkSession, out_root: str, fields_schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    gk = D.group_key_names(keys)
-    first_type = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields_schema.fields])
-    key_types = {f.name: f.dataType for f in fields_schema.fields}
-    state_schema = T.StructType(
-        [T.StructField(g, key_types[k], True) for g, k in zip(gk, keys)]
-        + [T.StructField(D.VERSIONS, T.LongType(), True), T.StructField(D.FIRST, first_type, True)]
-    )
-    rows = read_batches(spark, out_root, "key_state", state_schema)
-    latest = rows.groupBy(*gk).agg(F.max(F.struct("batch", D.VERSIONS, D.FIRST)).alias("__l"))
-    return latest.select(*gk, F.col("__l").getField(D.VERSIONS).alias(D.VERSIONS), F.col("__l").getField(D.FIRST).alias(D.FIRST))
-
-
-def current_status(
-    spark: SparkSession, out_root: str, fields_schema: T.StructType, keys: Sequence[str], rule_set: RuleSet, run_date: str
-) -> DataFrame:
-    """The status rows as of the last processed micro-batch: unique records with verdicts."""
-    fields = [f.name for f in fields_schema.fields]
-    stats = _current_stats(spark, out_root, fields_schema, keys)
-    keep = F.col(D.group_key_names(keys)[0]).isNull() | (F.col(D.VERSIONS) == 1)
-    unique = stats.where(keep).select(*[F.col(D.FIRST).getField(f).alias(f) for f in fields])
-    return validate_table(unique, rule_set).select("*", F.lit(run_date).alias(RUN_DATE_COLUMN))
-
-
-def current_duplicates(
-    spark: SparkSession, out_root: str, fields_schema: T.StructType, keys: Sequence[str], run_date: str
-) -> DataFrame:
-    """The duplicate side as of the last processed micro-batch."""
-    fields = [f.name for f in fields_schema.fields]
-    gk = D.group_key_names(keys)
-    stats = _current_stats(spark, out_root, fields_schema, keys)
-    records = read_sink(spark, out_root, "distinct", fields_schema)
-    recs = records.select(*[col(f) for f in fields], *D.group_key_columns(keys))
-    tagged = hot_split_join(recs, stats, gk, weight=D.VERSIONS)
-    is_first = D.record_struct(fields).eqNullSafe(F.col(D.FIRST))
-    null_key = F.col(gk[0]).isNull()
-    dup = (~null_key & (F.col(D.VERSIONS) > 1)) | (null_key & ~is_first)
-    return tagged.where(dup).select(*[col(f) for f in fields], F.lit(run_date).alias(RUN_DATE_COLUMN))
-
-
-def publish_current(
-    spark: SparkSession,
-    out_root: str,
-    fields_schema: T.StructType,
-    keys: Sequence[str],
-    rule_set: RuleSet,
-    run_date: str,
-    partition_columns: Sequence[str] = (RUN_DATE_COLUMN,),
-) -> None:
-    """Write the current ``status`` and ``duplicate`` outputs of a status stream.
-
-    Called after each catch-up run, so both folders reflect every line seen
-    so far; each write replaces the folder's earlier contents.
-    """
-    status = current_status(spark, out_root, fields_schema, keys, rule_set, run_date)
-    duplicates = current_duplicates(spark, out_root, fields_schema, keys, run_date)
-    write_partitioned(status, _path(out_root, "status"), partition_columns)
-    write_partitioned(duplicates, _path(out_root, "duplicate"), partition_columns)
+    sink = BatchSink(out_root, "daily", counts.schema)
+    _run(counts, sink.write, out_root, "update")
+    latest = sink.read(spark).groupBy("extract_date").agg(F.max_by(F.struct("lines", "invalid_lines"), "batch").alias("l"))
+    return latest.select("extract_date", "l.lines", "l.invalid_lines")

@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from qualitygate.spec import RuleSet
@@ -64,17 +65,6 @@ def test_replay_filter_emits_each_line_once(spark):
     assert got == [("f1", 2, 1, 3), ("f1", 3, 1, 5), ("f2", 2, 8, 1), ("f2", 3, 8, 1), ("f2", 4, 8, 1)]
 
 
-def test_conflict_alert_once_with_final_versions(spark):
-    landing, rec, out = (tempfile.mkdtemp(prefix=p) for p in ("qg-land-", "qg-rec-", "qg-out-"))
-    land(spark, landing, WEEK1)
-    records = P.exact_copy_drop(spark, landing, SCHEMA, FIELDS, rec)
-    P.key_conflict_alerts(spark, rec, records.schema, out)
-    land(spark, landing, WEEK2 + [("2", "B3", "f3", 2, dt.date(2026, 1, 9), ts(9, 2))])
-    records = P.exact_copy_drop(spark, landing, SCHEMA, FIELDS, rec)
-    alerts = P.key_conflict_alerts(spark, rec, records.schema, out).collect()
-    assert [(r["id"], r["conflict_at"].day, r["versions"]) for r in alerts] == [("2", 8, 3)]
-
-
 def test_daily_counts_accept_late_rows_and_resume(spark):
     landing, out = tempfile.mkdtemp(prefix="qg-land-"), tempfile.mkdtemp(prefix="qg-out-")
     rules = RuleSet.uniform("t", ["id", "name"])
@@ -87,20 +77,38 @@ def test_daily_counts_accept_late_rows_and_resume(spark):
     assert got == {1: (4, 1), 8: (3, 1)}
 
 
-def test_status_stream_drops_id_when_second_version_lands(spark):
+WEEK3 = [
+    ("2", "B3", "f3", 2, dt.date(2026, 1, 9), ts(9, 2)),
+    ("3", "C2", "f3", 3, dt.date(2026, 1, 9), ts(9, 3)),
+    ("3", "C1", "f3", 4, dt.date(2026, 1, 9), ts(9, 2)),
+    (None, "M", "f3", 5, dt.date(2026, 1, 9), ts(9, 2)),
+]
+# After each week: unique and duplicate records, and alerts with the number of records.
+AFTER = [
+    ({("1", "A"), ("2", "B")}, set(), set()),
+    ({("1", "A"), (None, "N")}, {("2", "B"), ("2", "B2")}, {("2", 8, 1, 2)}),
+    ({("1", "A"), (None, "M")}, {("2", "B"), ("2", "B2"), ("2", "B3"), ("3", "C1"), ("3", "C2"), (None, "N")}, {("2", 8, 1, 3), ("3", 9, 3, 2)}),
+]
+
+
+def test_all_outputs_are_current_after_each_batch_and_after_a_stop(spark, monkeypatch):
     landing, out = tempfile.mkdtemp(prefix="qg-land-"), tempfile.mkdtemp(prefix="qg-out-")
-    rules = RuleSet.uniform("t", FIELDS)
-    fields_schema = T.StructType(SCHEMA.fields[:2])
-    land(spark, landing, WEEK1)
-    P.status_stream(spark, landing, SCHEMA, FIELDS, ["id"], out)
-    status = P.current_status(spark, out, fields_schema, ["id"], rules, "20260701")
-    assert sorted(r["id"] for r in status.collect()) == ["1", "2"]
-    land(spark, landing, WEEK2)
-    P.status_stream(spark, landing, SCHEMA, FIELDS, ["id"], out)
-    status = P.current_status(spark, out, fields_schema, ["id"], rules, "20260701")
-    assert sorted((r["id"] or "") for r in status.collect()) == ["", "1"]
-    dups = P.current_duplicates(spark, out, fields_schema, ["id"], "20260701")
-    assert sorted(r["name"] for r in dups.collect()) == ["B", "B2"]
-    P.publish_current(spark, out, fields_schema, ["id"], rules, "20260701")
-    assert spark.read.parquet(out + "/status").count() == 2
-    assert spark.read.parquet(out + "/duplicate").count() == 2
+
+    def check(run, expected):
+        written = spark.read.schema("id string, name string")
+        status, duplicates = (written.parquet(f"{out}/{name}").select(*FIELDS).collect() for name in ("status", "duplicate"))
+        alerts = {(r["id"], r["conflict_at"].day, r["conflict_at"].hour, r["versions"]) for r in run.conflict_alerts().collect()}
+        assert ({tuple(r) for r in status}, {tuple(r) for r in duplicates}, alerts) == expected
+        assert len(status) == len(expected[0]) and len(duplicates) == len(expected[1])
+
+    for week, expected in zip([WEEK1, WEEK2, WEEK3], AFTER):
+        land(spark, landing, week)
+        run = P.RecordStream(spark, SCHEMA, FIELDS, ["id"], out, RuleSet.uniform("t", FIELDS), "20260701")
+        if week is WEEK2:
+            with monkeypatch.context() as m:
+                # The batch stops after its records and key states are written, and is repeated.
+                m.setattr(P, "write_partitioned", lambda *a, **k: 1 / 0)
+                with pytest.raises(Exception):
+                    run.run(landing)
+        run.run(landing)
+        check(run, expected)
