@@ -6,26 +6,24 @@ thousands of copies cost as much as one.
 
 Each class has ``TREES`` signatures of ``DEPTH`` MinHash values.  Sorting the
 classes by one signature puts similar sets side by side; every tree is one such
-order.  A shared prefix of a signature is a region of its tree.  Candidates are
-
-* neighbours in a sorted order, which have the longest common prefix.  Dense
-  regions are entered at a deeper prefix than sparse ones, so the part that is
-  sorted in one task stays small at any density;
-* every class of a region and the region's hub.  Edited copies of one text can be
-  too far from each other to be linked while each is linked to the original.
-  The original shares more signature prefixes with the others than any copy
-  does, so the member whose regions are largest is the first hub.  The second is
-  the member most similar to its partners in the pairs found so far.
-
-Those whose signatures are clearly too different are dropped, the others are
-confirmed by the exact overlap of their sets.  Documents linked directly or
-through others form a group.
-
-These candidates join nearly all of a dense region, but not a class whose only
-partners are neither hub nor neighbour.  So the classes outside the largest group
-of a region are then compared with the whole region, in blocks.  Any two classes
-of a region that are still in different groups meet there, and pairs within a
-group, which are most of a dense region, cost nothing.
+order.  A shared prefix of a signature is a region of its tree.  Links are looked
+for in rounds, and only between classes that earlier rounds left in different groups:
+
+* First every class meets the hubs of its regions.  Edited copies of one text can be
+  too far from each other to be linked while each is linked to the original.  The
+  original shares more signature prefixes with the others than any copy does, so the
+  member whose regions are largest is a region's hub.
+* Then classes meet their neighbours in each sorted order, which have the longest
+  common prefix with them.  That goes as deep as the classes around them require, so
+  dense regions need no depth of their own.
+* The next rounds take the member most similar to its partners so far as the hub, and
+  look twice as far along the orders each time.  Only classes go on whose signatures
+  came near enough to another group's, and only while rounds find links.
+
+Most classes of a dense region join its group in the first round and cost nothing
+afterwards, so the work grows in proportion to the input.  Pairs whose signatures are
+clearly too different are dropped, the others are confirmed by the exact overlap of
+their sets.  Documents linked directly or through others form a group.
 """
 
 from __future__ import annotations
@@ -44,12 +42,10 @@ from qualitygate.sources.tables import ensure_checkpoint_dir, load_table
 
 TREES, DEPTH = 16, 8
 PREFIXES = (2, 4, 8)
-# Classes of a region that are sorted together; denser regions are cut.
-REGION = 256
+# Rounds along the orders that are made even if they find no link.
+LEAST_ROUNDS = 2
 # Allowed shortfall of the estimated similarity: over four standard errors of TREES * DEPTH values.
 MARGIN = 0.15
-# Classes on either side of a block in which all pairs are compared.
-BLOCK = 1024
 
 _SEEDS = mix(np.arange(1, 2 * TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 _FACTORS, _SHIFTS = _SEEDS[: TREES * DEPTH] | np.uint64(1), _SEEDS[TREES * DEPTH :]
@@ -127,19 +123,32 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _neighbours(nodes: DataFrame) -> DataFrame:
-    """(id, other) for classes side by side in a region's sorted order."""
-    cut = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / REGION))
-    part = Window.partitionBy("region", "cut").orderBy("key", "id")
-    near = nodes.where((F.col("size") <= REGION) | (F.col("depth") == PREFIXES[-1])).withColumn("cut", cut)
-    return near.select("id", F.lag("id").over(part).alias("other")).where("other IS NOT NULL")
+def _orders(nodes: DataFrame) -> DataFrame:
+    """(id, region, key, part): all sorted orders one after the other, cut into ranges that fit a task."""
+    rows = nodes.where(F.col("depth") == PREFIXES[0]).select("id", "region", "key")
+    # Range bounds come from a sample, so the parts are stored before they are read again.
+    return rows.repartitionByRange("region", "key", "id").withColumn("part", F.spark_partition_id()).checkpoint()
 
 
-def _hub_pairs(nodes: DataFrame, weight: DataFrame) -> DataFrame:
-    """(id, other) for every class and the heaviest member, by ``weight`` (id, weight), of each of its regions."""
+def _neighbours(orders: DataFrame, stars: DataFrame, open_: DataFrame | None, reach: int) -> DataFrame:
+    """(id, other) for classes of a region that are ``reach`` to twice as many places apart in its order.
+
+    They are in different groups by ``stars`` (src, dst), and one of them is in ``open_`` (id), if given.
+    """
+    rows = orders.join(stars.select(F.col("src").alias("id"), "dst"), "id", "left").withColumn("group", F.coalesce("dst", "id"))
+    rows = rows.withColumn("open", F.lit(True)) if open_ is None else rows.join(open_.withColumn("open", F.lit(True)), "id", "left").fillna(False, ["open"])
+    before = Window.partitionBy("part").orderBy("region", "key", "id").rowsBetween(1 - 2 * reach, -reach)
+    near = F.collect_list(F.struct("region", "id", "group", "open")).over(before)
+    rows = rows.select("id", "region", "group", "open", near.alias("near"))
+    met = F.filter("near", lambda x: (x.region == F.col("region")) & (x.group != F.col("group")) & (x.open | F.col("open")))
+    return rows.select("id", F.explode(F.transform(met, lambda x: x.id)).alias("other"))
+
+
+def _hub_pairs(seekers: DataFrame, nodes: DataFrame, weight: DataFrame) -> DataFrame:
+    """The distinct (id, other) of every class of ``seekers`` and the heaviest member, by ``weight`` (id, weight), of each of its regions."""
     weighted = nodes.select("region", "id").join(weight, "id")
     hubs = weighted.groupBy("region").agg(F.max_by("id", F.struct("weight", "id")).alias("other"))
-    return nodes.select("region", "id").join(hubs, "region").select("id", "other")
+    return seekers.select("region", "id").join(hubs, "region").select("id", "other").distinct()
 
 
 def _compared(pairs: DataFrame, table: DataFrame, value: str, similarity: Callable[[np.ndarray, np.ndarray], float]) -> DataFrame:
@@ -158,62 +167,11 @@ def _compared(pairs: DataFrame, table: DataFrame, value: str, similarity: Callab
     return both.mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
-def _likely_pairs(nodes: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The candidate pairs (a, b) that their signatures don't rule out."""
-
-    def estimate(pairs: DataFrame) -> DataFrame:
-        same = _compared(pairs, classes, "sketch", lambda x, y: float((x == y).mean()))
-        return same.where(F.col("similarity") >= percent / 100 - MARGIN)
-
-    by_size = nodes.groupBy("id").agg(F.sum(F.when(F.col("depth") > PREFIXES[0], F.col("size")).otherwise(0)).alias("weight"))
-    first = estimate(_ordered(_hub_pairs(nodes, by_size).unionByName(_neighbours(nodes)))).checkpoint()
-    partners = first.select(F.explode(F.array("a", "b")).alias("id"), "similarity")
-    # A mean that starts from two dissimilar partners, so that one lucky pair doesn't make a hub.
-    closeness = (F.sum("similarity") + 1) / (F.count(F.lit(1)) + 2)
-    by_closeness = partners.groupBy("id").agg(closeness.alias("weight"))
-    more = _ordered(_hub_pairs(nodes, by_closeness)).join(first.select("a", "b"), ["a", "b"], "left_anti")
-    return first.select("a", "b").unionByName(estimate(more).select("a", "b")).checkpoint()
-
-
-def _pairs_between_groups(nodes: DataFrame, classes: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of a region that ``stars`` (src, dst) leave in different groups and signatures don't rule out."""
-    # The two classes of a smaller region are neighbours.
-    placed = nodes.where((F.col("depth") == PREFIXES[0]) & (F.col("size") > 2)).select("region", "id")
-    placed = placed.join(stars.select(F.col("src").alias("id"), "dst"), "id", "left")
-    placed = placed.select("region", "id", F.xxhash64(F.coalesce("dst", "id")).alias("group")).checkpoint()
-    groups = placed.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"))
-    mixed = groups.groupBy("region").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
-    mixed = mixed.where(F.col("most") < F.col("all"))
-    mixed = mixed.select("region", "main", F.ceil(F.col("all") / BLOCK).alias("parts"), F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("outer_parts"))
-    members = placed.join(mixed, "region").join(classes.select("id", "sketch"), "id")
-
-    def dealt(table: DataFrame, own: str, parts: str, other: str, copies: str, outer: bool) -> DataFrame:
-        table = table.withColumn(own, F.pmod(F.xxhash64("id"), F.col(parts))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(copies) - 1)))
-        return table.select("region", "part", "outer_part", F.lit(outer).alias("outer"), F.struct("id", "group", "sketch").alias("member"))
-
-    outside = dealt(members.where(F.col("group") != F.col("main")), "outer_part", "outer_parts", "part", "parts", True)
-    blocks = dealt(members, "part", "parts", "outer_part", "outer_parts", False).unionByName(outside).groupBy("region", "part", "outer_part")
-    blocks = blocks.agg(*[F.collect_list(F.when(side, F.col("member"))).alias(name) for name, side in (("members", ~F.col("outer")), ("outside", F.col("outer")))])
-    least = (percent / 100 - MARGIN) * TREES * DEPTH
-
-    def sides(members: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        ids, group, sketch = members.flatten()
-        return ids, group.to_numpy(), np.frombuffer(b"".join(sketch.to_pylist()), np.uint8).reshape(-1, TREES * DEPTH)
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for inner, outer in zip(batch.column("members"), batch.column("outside")):
-                if not len(inner.values) or not len(outer.values):
-                    continue
-                (ids, group, sketch), (outer_ids, outer_group, outer_sketch) = sides(inner.values), sides(outer.values)
-                for at in range(len(outer_ids)):
-                    same = np.count_nonzero(sketch == outer_sketch[at], axis=1)
-                    found = np.flatnonzero((same >= least) & (group != outer_group[at]))
-                    if len(found):
-                        yield pa.RecordBatch.from_arrays([outer_ids.take(pa.array(np.full(len(found), at))), ids.take(pa.array(found))], ["id", "other"])
-
-    kind = classes.schema["id"].dataType.simpleString()
-    return _ordered(blocks.select("members", "outside").mapInArrow(meet, f"id {kind}, other {kind}")).checkpoint()
+def _apart(pairs: DataFrame, stars: DataFrame) -> DataFrame:
+    """The ``pairs`` (id, other) that ``stars`` (src, dst) leave in different groups."""
+    for end in ("id", "other"):
+        pairs = pairs.join(stars.select(F.col("src").alias(end), F.col("dst").alias(f"group_{end}")), end, "left")
+    return pairs.where(F.coalesce("group_id", "id") != F.coalesce("group_other", "other")).select("id", "other")
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -258,11 +216,34 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         sets = _full_sets(documents, classes.select("id", "digest").join(ends, "id"), words).checkpoint()
         return _compared(likely, sets, "shingles", linked).where("similarity = 1").select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
+    def likely(pairs: DataFrame) -> DataFrame:
+        same = _compared(pairs, classes, "sketch", lambda x, y: float((x == y).mean()))
+        return same.where(F.col("similarity") >= percent / 100 - MARGIN).checkpoint()
+
     nodes = _regions(classes)
-    stars = component_stars(links(_likely_pairs(nodes, classes, percent)))
-    between = _pairs_between_groups(nodes, classes, stars, percent)
-    if not between.isEmpty():
-        stars = component_stars(stars.select("src", "dst").unionByName(links(between)))
+    size = F.sum(F.when(F.col("depth") > PREFIXES[0], F.col("size")).otherwise(0))
+    met = likely(_ordered(_hub_pairs(nodes, nodes, nodes.groupBy("id").agg(size.alias("weight")))))
+    stars, orders = component_stars(links(met)), _orders(nodes)
+    open_, reach = None, 1
+    while True:
+        pairs = _neighbours(orders, stars, open_, reach)
+        if reach > 1:
+            partners = met.select(F.explode(F.array("a", "b")).alias("id"), "similarity")
+            # A mean that starts from two dissimilar partners, so that one lucky pair doesn't make a hub.
+            closeness = (F.sum("similarity") + 1) / (F.count(F.lit(1)) + 2)
+            hubs = _hub_pairs(nodes.join(open_, "id", "left_semi"), nodes, partners.groupBy("id").agg(closeness.alias("weight")))
+            pairs = pairs.unionByName(_apart(hubs, stars))
+        new = likely(_ordered(pairs).join(met.select("a", "b"), ["a", "b"], "left_anti"))
+        found = links(new).checkpoint()
+        if not found.isEmpty():
+            stars = component_stars(stars.select("src", "dst").unionByName(found))
+        elif reach >= 1 << (LEAST_ROUNDS - 1):
+            break
+        met, reach = met.unionByName(new), 2 * reach
+        left = _apart(met.select(F.col("a").alias("id"), F.col("b").alias("other")), stars)
+        open_ = left.select(F.explode(F.array("id", "other")).alias("id")).distinct().checkpoint()
+        if open_.isEmpty():
+            break
     named = classes.select("digest", "id").join(stars.select(F.col("src").alias("id"), "dst"), "id", "left")
     named = named.select("digest", F.coalesce("dst", "id").alias("component"))
     members = signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
