@@ -18,7 +18,8 @@ for in rounds, and only between classes that earlier rounds left in different gr
   dense regions need no depth of their own.
 * The next rounds take the member most similar to its partners so far as the hub, and
   look twice as far along the orders each time.  Only classes go on whose signatures
-  came near enough to another group's, and only while rounds find links.
+  came near enough to another group's, and only while rounds find links.  A group can so
+  lose a class whose few partners all lie far from it in every order.
 
 Most classes of a dense region join its group in the first round and cost nothing
 afterwards, so the work grows in proportion to the input.  Pairs whose signatures are
@@ -42,8 +43,8 @@ from qualitygate.sources.tables import ensure_checkpoint_dir, load_table
 
 TREES, DEPTH = 16, 8
 PREFIXES = (2, 4, 8)
-# Rounds along the orders that are made even if they find no link.
-LEAST_ROUNDS = 2
+# Rounds go on while they bring at least this many links for each class that looks for some; two are always made.
+YIELD = 0.002
 # Allowed shortfall of the estimated similarity: over four standard errors of TREES * DEPTH values.
 MARGIN = 0.15
 
@@ -133,14 +134,14 @@ def _orders(nodes: DataFrame) -> DataFrame:
 def _neighbours(orders: DataFrame, stars: DataFrame, open_: DataFrame | None, reach: int) -> DataFrame:
     """(id, other) for classes of a region that are ``reach`` to twice as many places apart in its order.
 
-    They are in different groups by ``stars`` (src, dst), and one of them is in ``open_`` (id), if given.
+    They are in different groups by ``stars`` (src, dst), and both in ``open_`` (id), if given.
     """
     rows = orders.join(stars.select(F.col("src").alias("id"), "dst"), "id", "left").withColumn("group", F.coalesce("dst", "id"))
     rows = rows.withColumn("open", F.lit(True)) if open_ is None else rows.join(open_.withColumn("open", F.lit(True)), "id", "left").fillna(False, ["open"])
     before = Window.partitionBy("part").orderBy("region", "key", "id").rowsBetween(1 - 2 * reach, -reach)
     near = F.collect_list(F.struct("region", "id", "group", "open")).over(before)
     rows = rows.select("id", "region", "group", "open", near.alias("near"))
-    met = F.filter("near", lambda x: (x.region == F.col("region")) & (x.group != F.col("group")) & (x.open | F.col("open")))
+    met = F.filter("near", lambda x: (x.region == F.col("region")) & (x.group != F.col("group")) & x.open & F.col("open"))
     return rows.select("id", F.explode(F.transform(met, lambda x: x.id)).alias("other"))
 
 
@@ -235,9 +236,10 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
             pairs = pairs.unionByName(_apart(hubs, stars))
         new = likely(_ordered(pairs).join(met.select("a", "b"), ["a", "b"], "left_anti"))
         found = links(new).checkpoint()
-        if not found.isEmpty():
+        gained = found.count()
+        if gained:
             stars = component_stars(stars.select("src", "dst").unionByName(found))
-        elif reach >= 1 << (LEAST_ROUNDS - 1):
+        if reach > 1 and gained <= YIELD * open_.count():
             break
         met, reach = met.unionByName(new), 2 * reach
         left = _apart(met.select(F.col("a").alias("id"), F.col("b").alias("other")), stars)
