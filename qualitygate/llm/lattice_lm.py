@@ -1,11 +1,11 @@
 """Document log-likelihood under a word model that backs off to a subword lattice.
 
-A text is a sequence of words and an end.  A word seen in training has its
-discounted frequency.  What the discount frees is shared by all words that could
-be written, seen or not, by the probability of their spelling: the pieces of an
-existing subword vocabulary have unigram scores, a segmentation has the product
-of its pieces' scores, and a word has the sum over all its segmentations,
-computed by a forward recursion over its bytes in log space.
+A text is a sequence of words and an end.  The pieces of an existing subword
+vocabulary have unigram scores, a segmentation has the product of its pieces' scores,
+and a word has the sum over all its segmentations, computed by a forward recursion over
+its bytes in log space.  A word seen in training is also a piece of its own, scored by
+its discounted frequency; what the discount frees is shared by all subword
+segmentations, of words seen or not.
 
 The vocabulary is given; its scores start from the order of its pieces and are
 re-estimated by expectation maximisation over the distinct training words, which
@@ -112,12 +112,20 @@ class Lattice:
             sizes = np.diff(np.append(first, len(part)))
             nodes[target[part][first]] = most + np.log(np.add.reduceat(np.exp(value - np.repeat(most, sizes)), first))
 
-    def log_probabilities(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Natural log probability of the spelling of every word."""
+    def log_probabilities(self, data: np.ndarray, ends: np.ndarray, whole: np.ndarray | None = None, spelled: float = 1.0) -> np.ndarray:
+        """Natural log probability of every word over all ways through its lattice.
+
+        ``whole`` is the probability of the edge that takes the word as one piece of its
+        own, 0 if there is none; the ways over subword pieces weigh ``spelled`` together.
+        """
         start, stop, piece, step = self.edges(data, ends)
         nodes = np.zeros(len(data) + len(ends))
         self._recursion(nodes, start, stop, self.scores[piece] + np.log1p(-self.stop), step)
-        return nodes[ends + np.arange(len(ends))] + np.log(self.stop) - np.log1p(-self.stop)
+        subwords = nodes[ends + np.arange(len(ends))] + np.log(self.stop) - np.log1p(-self.stop) + np.log(spelled)
+        if whole is None:
+            return subwords
+        with np.errstate(divide="ignore"):
+            return np.logaddexp(np.log(whole), subwords)
 
     def expected_counts(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the segmentations of the words."""
@@ -224,9 +232,8 @@ def score_documents(documents: DataFrame, pieces_: list[bytes], frequent: int =
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                spelling = np.exp(lattice.log_probabilities(*_binary(batch.column("word"))) + np.log(freed))
                 count = batch.column("count").to_numpy()
-                score = np.log10(np.maximum(count - discount, 0) / max(tokens, 1) + spelling + 1e-300)
+                score = lattice.log_probabilities(*_binary(batch.column("word")), np.maximum(count - discount, 0) / max(tokens, 1), freed) / np.log(10)
                 base = np.log10((count + 1) / (tokens + kinds + 1))
                 yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("count"), pa.array(base), pa.array(score), batch.column("groups")], ["hash", "count", "base", "score", "groups"])
 
@@ -274,13 +281,17 @@ def score_documents(documents: DataFrame, pieces_: list[bytes], frequent: int =
     kind = documents.schema["doc_id"].dataType.simpleString()
     read = documents.mapInArrow(add_up, f"doc_id {kind}, learn boolean, n_words long, n_common long, base double, score double, within array<double>, rare array<long>")
     read = read.checkpoint().withColumn("row", F.monotonically_increasing_id())
-    rare = read.select("row", F.explode("rare").alias("hash")).join(table, "hash").groupBy("row")
-    rare = rare.agg(
-        F.count(F.when(F.col("count") > 0, 1)).alias("rare_known"),
-        F.sum("base").alias("rare_base"),
-        F.sum("score").alias("rare_score"),
-        F.flatten(F.collect_list("groups")).alias("gains"),
+    rare = read.select("row", F.explode("rare").alias("hash")).join(table, "hash")
+    # One narrow row for each group of a word; the first also carries what doesn't depend on the group.
+    rare = rare.select("row", "count", "base", "score", F.posexplode_outer("groups").alias("place", "of"))
+    once = F.coalesce("place", F.lit(0)) == 0
+    rare = rare.select(
+        "row", "of.group", "of.gain", F.when(once & (F.col("count") > 0), 1).alias("known"), *[F.when(once, F.col(c)).alias(c) for c in ("base", "score")]
     )
+    # Both sums below keep the partitioning by row.
+    rare = rare.repartition("row").groupBy("row", "group").agg(*[F.sum(c).alias(c) for c in ("gain", "known", "base", "score")])
+    gains = F.collect_list(F.when(F.col("group").isNotNull(), F.struct("group", "gain"))).alias("gains")
+    rare = rare.groupBy("row").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(f"rare_{c}") for c in ("known", "base", "score")], gains)
 
     def mix_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from qualitygate.llm.lattice_lm import Lattice, _piece_hash, score_documents, vocabulary_pieces
+from qualitygate.llm.lattice_lm import Lattice, _piece_hash, fit_lattice, score_documents, vocabulary_pieces
 
 PIECES = [b"a", b"b", b"c", b"ab", b"bc", b"abc", b"ca"]
 
@@ -56,6 +56,29 @@ def test_counts_and_scores(spark):
     assert score_documents(df.withColumn("learn", df.learn & False), pieces).count() == 6
 
 
+def test_scores_match_a_plain_model(spark):
+    """Without groups, a text's score is the sum over its words; unseen words cost more the longer they are."""
+    texts = {1: "abc ab abc", 2: "abc ca b", 3: "abc unseen", 4: "q" * 300, 5: "q" * 3000}
+    df = spark.createDataFrame([(i, t, i < 3, None) for i, t in texts.items()], "doc_id long, text string, learn boolean, group string")
+    pieces = [bytes([b]) for b in range(256)] + PIECES[3:]
+    found = {r.doc_id: r.score for r in score_documents(df, pieces).collect()}
+    seen = Counter(w for i in (1, 2) for w in texts[i].split())
+    once, twice = (sum(c == n for c in seen.values()) for n in (1, 2))
+    discount = once / (once + 2 * twice) if twice else 0.5
+    tokens = sum(seen.values()) + 2
+    words = spark.createDataFrame([(bytearray(w.encode()),) for w in seen], "word binary")
+    lattice = fit_lattice(words, pieces)
+
+    def plain(word):
+        spelled = np.frombuffer(word.encode(), np.uint8)
+        subwords = lattice.log_probabilities(spelled, np.array([len(spelled)]))[0] + math.log(discount * len(seen) / tokens)
+        return max(subwords, math.log(math.exp(subwords) + max(seen[word] - discount, 0) / tokens) if seen[word] else subwords) / math.log(10)
+
+    for i, text in texts.items():
+        assert math.isclose(found[i], sum(map(plain, text.split())) + math.log10(2 / tokens), rel_tol=1e-9)
+    assert found[5] < found[4] - 1000
+
+
 def test_every_group_counts_for_frequent_and_rare_words(spark):
     """Twenty made-up languages; the last has the fewest texts."""
     rows = [(100 * g + i, " ".join(f"w{g}x{k}" for k in range(12)), True, f"l{g:02}") for g in range(20) for i in range(22 - g)]
