@@ -41,6 +41,8 @@ FREQUENT = 1_000_000
 # Part of a group's words that are drawn from all texts.
 SHARED = 0.05
 ROUNDS = 2
+# More than a rare word's count in any group.
+GROUP_STEP = 1 << 40
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 _FACTOR = np.uint64(0xE7037ED1A0B428DB)
@@ -242,9 +244,12 @@ def score_documents(documents: DataFrame, pieces_: list[bytes], frequent: int =
     lengths = dict(scored.select(F.inline("groups")).groupBy("group").agg(F.sum("count")).collect())
     # What a word gains within a group that has it, over one that draws it from all texts.
     shares = F.array(*[F.lit(float((1 - SHARED) / SHARED * mass / lengths.get(g, 1))) for g in range(len(sizes))] or [F.lit(0.0)])
-    gain = F.transform("groups", lambda x: F.struct(x["group"].alias("group"), F.log10(1 + F.get(shares, x["group"]) * x["count"] / F.pow(F.lit(10.0), F.col("score"))).alias("gain")))
-    table = scored.withColumn("groups", gain).checkpoint()
-    common = table.where(F.col("count") > F.greatest(F.lit(tokens / frequent) * F.size("groups"), F.lit(max(tokens / frequent, 1))))
+
+    def gain(group: Column, count: Column) -> Column:
+        return F.log10(1 + F.get(shares, group) * count / F.pow(F.lit(10.0), F.col("score")))
+
+    common = scored.where(F.col("count") > F.greatest(F.lit(tokens / frequent) * F.size("groups"), F.lit(max(tokens / frequent, 1))))
+    common = common.withColumn("groups", F.transform("groups", lambda x: F.struct(x["group"].alias("group"), gain(x["group"], x["count"]).alias("gain"))))
     gains = common.select("hash", F.inline("groups")).toPandas()
     common = common.select("hash", "base", "score").toPandas().sort_values("hash", key=lambda h: h.to_numpy().view(np.uint64))
     index = SortedHashes(common["hash"].to_numpy().view(np.uint64))
@@ -281,15 +286,22 @@ def score_documents(documents: DataFrame, pieces_: list[bytes], frequent: int =
     kind = documents.schema["doc_id"].dataType.simpleString()
     read = documents.mapInArrow(add_up, f"doc_id {kind}, learn boolean, n_words long, n_common long, base double, score double, within array<double>, rare array<long>")
     read = read.checkpoint().withColumn("row", F.monotonically_increasing_id())
-    rare = read.select("row", F.explode("rare").alias("hash")).join(table, "hash")
-    # One narrow row for each group of a word; the first also carries what doesn't depend on the group.
-    rare = rare.select("row", "count", "base", "score", F.posexplode_outer("groups").alias("place", "of"))
+    # A group and the word's count in it travel as one number; sums and logarithms are taken after the shuffle.
+    cells = F.transform("groups", lambda x: x["group"] * F.lit(GROUP_STEP) + x["count"]).alias("cells")
+    rare = read.select("row", F.explode("rare").alias("hash")).join(scored.select("hash", "count", "score", cells), "hash")
+    rare = rare.select("row", "count", "score", "cells").repartition("row").select("row", "count", "score", F.posexplode_outer("cells").alias("place", "cell"))
+    rare = rare.withColumn("group", F.floor(F.col("cell") / GROUP_STEP).cast("int"))
     once = F.coalesce("place", F.lit(0)) == 0
     rare = rare.select(
-        "row", "of.group", "of.gain", F.when(once & (F.col("count") > 0), 1).alias("known"), *[F.when(once, F.col(c)).alias(c) for c in ("base", "score")]
+        "row",
+        "group",
+        gain(F.col("group"), F.col("cell") % GROUP_STEP).alias("gain"),
+        F.when(once & (F.col("count") > 0), 1).alias("known"),
+        F.when(once, F.log10((F.col("count") + 1) / F.lit(float(tokens + kinds + 1)))).alias("base"),
+        F.when(once, F.col("score")).alias("score"),
     )
-    # Both sums below keep the partitioning by row.
-    rare = rare.repartition("row").groupBy("row", "group").agg(*[F.sum(c).alias(c) for c in ("gain", "known", "base", "score")])
+    # Both sums keep the partitioning by row.
+    rare = rare.groupBy("row", "group").agg(*[F.sum(c).alias(c) for c in ("gain", "known", "base", "score")])
     gains = F.collect_list(F.when(F.col("group").isNotNull(), F.struct("group", "gain"))).alias("gains")
     rare = rare.groupBy("row").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(f"rare_{c}") for c in ("known", "base", "score")], gains)
 
