@@ -2,8 +2,8 @@
 
 * distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
   per-group state is a few kilobytes however many values there are;
-* heavy hitters use mergeable Misra-Gries summaries, one per partition with a
-  bounded number of counters, merged by a small aggregation;
+* heavy hitters use Spark's frequent-items sketch, whose size is bounded and which
+  partial aggregation merges;
 * quantiles use Spark's ``percentile_approx`` (a mergeable quantile sketch);
 * rates come from a Bernoulli sample of the rows.
 """
