@@ -26,6 +26,7 @@ def interleaved_shards(
 ) -> DataFrame:
     """Adds ``shard`` (from 0) and ``slot``, the row's gapless position in its shard (from 0).
 
+    Columns already named like these are replaced.
     A NULL stratum is a stratum of its own.  ``tie_break`` names the columns
     that tell rows apart; rows equal in all of them are interchangeable.  With
     fewer rows than shards, some shards stay empty.  An empty table gives an
@@ -58,7 +59,7 @@ def interleaved_shards(
         .withColumn("__at", F.col("__place") - 1)
         .withColumn("__shard", F.expr(f"(__at * {shards}) div __total"))
         .withColumns({"shard": F.col("__shard").cast("int"), "slot": F.col("__at") - first})
-        .select(*df.columns, "shard", "slot")
+        .select(*[c for c in df.columns if c not in ("shard", "slot")], "shard", "slot")
     )
 
 

@@ -52,3 +52,10 @@ def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, None, None), (2, "a", "b", 0), (3, "a", "b", 7)], "id long, domain string, epoch string, tokens long")
     assert mix_to_weights(df, ["domain", "epoch"], "tokens", ["id"], {}).count() == 3
     assert mix_to_weights(df.limit(0), ["domain", "epoch"], "tokens", ["id"], {}).count() == 0
+
+
+def test_columns_named_like_the_result_are_replaced(spark):
+    df = spark.createDataFrame([(i, "a", "old", "old") for i in range(9)], "doc_id long, source string, shard string, slot string")
+    found = interleaved_shards(df, "source", ["doc_id"], 3)
+    assert found.columns == ["doc_id", "source", "shard", "slot"]
+    assert sorted((r.shard, r.slot) for r in found.collect()) == [(a, b) for a in range(3) for b in range(3)]
