@@ -8,6 +8,7 @@ are found by alternating two rewrites of the links until nothing changes: the
 components, and the links end as one star per component around its smallest
 node.  The number of rewrites grows with the squared logarithm of the number of
 nodes, whatever the shape of the links, so long chains need no special case.
+Each star shuffles the links once by node, for the minimum and the join alike.
 Each step's links are checkpointed to the shared folder, which cuts the lineage
 so a lost executor never replays earlier steps.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from qualitygate.operators.skew import hot_split_join
 from qualitygate.sources.tables import ensure_checkpoint_dir
 
+
 def star_edges(members: DataFrame, group_cols: list[str], node: str = "node") -> DataFrame:
     """Edges from every member of a group to the group's smallest member: (src, dst)."""
     roots = members.groupBy(*group_cols).agg(F.min(node).alias("__root"))
@@ -29,7 +31,7 @@ def star_edges(members: DataFrame, group_cols: list[str], node: str = "node") ->
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Links every node's larger neighbours to the smallest of the node and its neighbours."""
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).repartition("src")
     least = both.groupBy("src").agg(F.min("dst").alias("__least"))
     least = least.withColumn("__least", F.least("src", "__least"))
     return both.where(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("__least").alias("dst"))
@@ -37,6 +39,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Links every node and its smaller neighbours to the smallest of them; ``src`` is the larger end."""
+    links = links.repartition("src")
     least = links.groupBy("src").agg(F.min("dst").alias("__least"))
     handed = links.join(least, "src").where(F.col("dst") != F.col("__least"))
     return handed.select(F.col("dst").alias("src"), F.col("__least").alias("dst")).unionByName(
@@ -59,7 +62,7 @@ def component_stars(edges: DataFrame) -> DataFrame:
         if state == seen or state[0] == 0:
             return links
         seen = state
-        links = _small_star(_large_star(links).distinct()).distinct().checkpoint()
+        links = _small_star(_large_star(links)).distinct().checkpoint()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
