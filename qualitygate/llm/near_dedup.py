@@ -33,7 +33,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualitygate.llm.joins import checked_join
@@ -104,16 +104,23 @@ def _signatures(documents: DataFrame, words: int) -> DataFrame:
     )
 
 
-def _regions(classes: DataFrame) -> DataFrame:
-    """(id, key, depth, region, size) for every region with several classes that a class lies in."""
+def _trees(classes: DataFrame) -> DataFrame:
+    """(id, tree, key, region) for every tree in which a class shares its widest region with others; ``key`` is its signature there."""
     width = 4 * DEPTH
     trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.substr("signature", t * width + 1, F.lit(width)))
-    rows = classes.select("id", F.posexplode(trees).alias("tree", "key"))
-    prefix = {d: F.xxhash64("tree", F.lit(d), F.substr("key", F.lit(1), F.lit(4 * d))) for d in PREFIXES}
-    rows = rows.withColumn("widest", prefix[PREFIXES[0]])
-    shared = rows.groupBy("widest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("widest")
-    levels = F.array(*[F.struct(F.lit(d).alias("depth"), prefix[d].alias("region")) for d in PREFIXES])
-    nodes = rows.join(shared, "widest").select("id", "key", F.inline(levels)).checkpoint()
+    rows = classes.select("id", F.posexplode(trees).alias("tree", "key")).withColumn("region", _region(PREFIXES[0]))
+    shared = rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("region")
+    return rows.join(shared, "region").select("id", "tree", "key", "region").checkpoint()
+
+
+def _region(depth: int) -> Column:
+    return F.xxhash64("tree", F.lit(depth), F.substr("key", F.lit(1), F.lit(4 * depth)))
+
+
+def _regions(trees: DataFrame) -> DataFrame:
+    """(id, depth, region, size) for every region with several classes that a class lies in."""
+    levels = F.array(*[F.struct(F.lit(d).alias("depth"), _region(d).alias("region")) for d in PREFIXES])
+    nodes = trees.select("id", F.inline(levels))
     sizes = nodes.groupBy("region").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return nodes.join(sizes, "region").checkpoint()
 
@@ -124,9 +131,9 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _orders(nodes: DataFrame) -> DataFrame:
+def _orders(trees: DataFrame) -> DataFrame:
     """(id, region, key, part): all sorted orders one after the other, cut into ranges that fit a task."""
-    rows = nodes.where(F.col("depth") == PREFIXES[0]).select("id", "region", "key")
+    rows = trees.select("id", "region", "key")
     # Range bounds come from a sample, so the parts are stored before they are read again.
     return rows.repartitionByRange("region", "key", "id").withColumn("part", F.spark_partition_id()).checkpoint()
 
@@ -146,10 +153,10 @@ def _neighbours(orders: DataFrame, stars: DataFrame, open_: DataFrame | None, re
 
 
 def _hub_pairs(seekers: DataFrame, nodes: DataFrame, weight: DataFrame) -> DataFrame:
-    """The distinct (id, other) of every class of ``seekers`` and the heaviest member, by ``weight`` (id, weight), of each of its regions."""
+    """(id, other) of every class of ``seekers`` and the heaviest member, by ``weight`` (id, weight), of each of its regions."""
     weighted = nodes.select("region", "id").join(weight, "id")
     hubs = weighted.groupBy("region").agg(F.max_by("id", F.struct("weight", "id")).alias("other"))
-    return seekers.select("region", "id").join(hubs, "region").select("id", "other").distinct()
+    return seekers.select("region", "id").join(hubs, "region").select("id", "other")
 
 
 def _compared(pairs: DataFrame, table: DataFrame, value: str, similarity: Callable[[np.ndarray, np.ndarray], float]) -> DataFrame:
@@ -221,10 +228,11 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         same = _compared(pairs, classes, "sketch", lambda x, y: float((x == y).mean()))
         return same.where(F.col("similarity") >= percent / 100 - MARGIN).checkpoint()
 
-    nodes = _regions(classes)
+    trees = _trees(classes)
+    nodes = _regions(trees)
     size = F.sum(F.when(F.col("depth") > PREFIXES[0], F.col("size")).otherwise(0))
     met = likely(_ordered(_hub_pairs(nodes, nodes, nodes.groupBy("id").agg(size.alias("weight")))))
-    stars, orders = component_stars(links(met)), _orders(nodes)
+    stars, orders = component_stars(links(met)), _orders(trees)
     open_, reach = None, 1
     while True:
         pairs = _neighbours(orders, stars, open_, reach)
@@ -233,7 +241,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
             # A mean that starts from two dissimilar partners, so that one lucky pair doesn't make a hub.
             closeness = (F.sum("similarity") + 1) / (F.count(F.lit(1)) + 2)
             hubs = _hub_pairs(nodes.join(open_, "id", "left_semi"), nodes, partners.groupBy("id").agg(closeness.alias("weight")))
-            pairs = pairs.unionByName(_apart(hubs, stars))
+            pairs = pairs.unionByName(_apart(hubs.distinct(), stars))
         new = likely(_ordered(pairs).join(met.select("a", "b"), ["a", "b"], "left_anti"))
         found = links(new).checkpoint()
         gained = found.count()
