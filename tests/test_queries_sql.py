@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same_bag
 from qualitygate.plans import (
+    handover_queries,
     identity_queries,
     multi_run,
     payroll_queries,
@@ -80,6 +81,8 @@ CASES = [
     (record_queries.golden_employee_run, record_queries.GOLDEN_EMPLOYEES_SQL),
     (record_queries.field_drift_alerts, record_queries.FIELD_DRIFT_SQL),
     (record_queries.department_payroll_run, record_queries.DEPARTMENT_PAYROLL_SQL),
+    (handover_queries.quality_backfill_run, handover_queries.BACKFILL_SQL),
+    (handover_queries.typed_employee_run, handover_queries.TYPED_EMPLOYEES_SQL),
 ]
 
 
