@@ -30,6 +30,7 @@ their sets.  Documents linked directly or through others form a group.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,9 @@ YIELD = 0.002
 # Allowed shortfall of the estimated similarity: over four standard errors of TREES * DEPTH values.
 MARGIN = 0.15
 
+# Spark's setting that deletes a query's shuffle files once its result is there.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SEEDS = mix(np.arange(1, 2 * TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 _FACTORS, _SHIFTS = _SEEDS[: TREES * DEPTH] | np.uint64(1), _SEEDS[TREES * DEPTH :]
 
@@ -104,6 +108,17 @@ def _signatures(documents: DataFrame, words: int) -> DataFrame:
     )
 
 
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside, every step's shuffle files go when the step's checkpoint is written, so that disk use doesn't add up over rounds."""
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def _trees(classes: DataFrame) -> DataFrame:
     """(id, tree, key, region) for every tree in which a class shares its widest region with others; ``key`` is its signature there."""
     width = 4 * DEPTH
@@ -196,18 +211,8 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
     return texts.mapInArrow(build, f"id {kind}, shingles binary")
 
 
-def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``documents`` (doc_id, text).
-
-    Documents are linked if their sets' intersection is at least ``percent`` % of
-    the union.  ``component_id`` is the smallest id reachable over links, and
-    that document is kept.  Words are runs without ASCII white space, A to Z in
-    lower case.  A NULL text or one without words is linked with nothing.  Rows
-    that share an id share their fate.  A row without an id is kept unless its
-    set equals that of a row with one.  An empty table gives an empty result.
-    ``documents`` is read up to three times.
-    """
-    ensure_checkpoint_dir(documents.sparkSession)
+def _linked_classes(documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The signed documents, their classes, and (src, dst): each linked class with the smallest of its group."""
     signed = _signatures(documents, words).checkpoint()
     classes = signed.where("digest IS NOT NULL").groupBy("digest")
     classes = classes.agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
@@ -254,6 +259,23 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         open_ = left.select(F.explode(F.array("id", "other")).alias("id")).distinct().checkpoint()
         if open_.isEmpty():
             break
+    return signed, classes, stars
+
+
+def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for every row of ``documents`` (doc_id, text).
+
+    Documents are linked if their sets' intersection is at least ``percent`` % of
+    the union.  ``component_id`` is the smallest id reachable over links, and
+    that document is kept.  Words are runs without ASCII white space, A to Z in
+    lower case.  A NULL text or one without words is linked with nothing.  Rows
+    that share an id share their fate.  A row without an id is kept unless its
+    set equals that of a row with one.  An empty table gives an empty result.
+    ``documents`` is read up to three times.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+    with _freed_shuffles(documents.sparkSession):
+        signed, classes, stars = _linked_classes(documents, words, percent)
     named = classes.select("digest", "id").join(stars.select(F.col("src").alias("id"), "dst"), "id", "left")
     named = named.select("digest", F.coalesce("dst", "id").alias("component"))
     members = signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
