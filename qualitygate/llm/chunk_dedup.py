@@ -184,7 +184,11 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
 
 def drop_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
-    """``documents`` without the passages that aren't kept; all other text and columns stay."""
+    """``documents`` without the passages that aren't kept; all other text and columns stay.
+
+    Places in a text mean nothing in another one, so rows that share an id but
+    not their text stay whole.  So do NULL texts and rows without an id.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,6 +203,9 @@ def drop_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names], names)
 
     spans = passages.where("NOT kept").groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("__spans"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    texts = documents.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+    spans = spans.join(texts.where("low != high"), "doc_id", "left_anti")
     return documents.join(spans, "doc_id", "left").select(*documents.columns, "__spans").mapInArrow(cut, documents.schema)
 
 

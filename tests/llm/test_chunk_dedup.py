@@ -59,3 +59,13 @@ def test_odd_rows(spark):
     assert repeated_passages(df.limit(0)).count() == 0
     again = spark.createDataFrame([*rows, (5, text)], "doc_id long, text string")
     assert {(r.doc_id, r.kept) for r in repeated_passages(again).collect()} == {(1, True), (5, False)}
+
+
+def test_texts_that_share_an_id_stay_whole(spark):
+    """Made-up passages, one of them cutting through a letter of the other text with its id."""
+    rows = [(1, "abcdef"), (1, "\u00e9\u00e9\u00e9"), (2, "abcdef"), (2, "abcdef"), (3, None), (None, "abc")]
+    passages = spark.createDataFrame([(1, 1, 2, False), (2, 1, 2, False), (3, 0, 1, False)], "doc_id long, start long, length long, kept boolean")
+    found = drop_passages(spark.createDataFrame(rows, "doc_id long, text string"), passages).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in found) == sorted(
+        [("1", "abcdef"), ("1", "\u00e9\u00e9\u00e9"), ("2", "adef"), ("2", "adef"), ("3", "None"), ("None", "abc")]
+    )
