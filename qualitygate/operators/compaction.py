@@ -13,7 +13,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,8 @@ from qualitygate.sources.snapshots import is_complete
 from qualitygate.sources.tables import ensure_checkpoint_dir, path_of_uri
 
 # Partitions with several files under SMALL_FILE bytes, or one over LARGEST_FILE, are rewritten in files of about MERGED_FILE.
-SMALL_FILE, MERGED_FILE, LARGEST_FILE = 32 << 20, 256 << 20, 1 << 30
+# One task writes each file, and its rows take several times the file's size on their way there.
+SMALL_FILE, MERGED_FILE, LARGEST_FILE = 32 << 20, 128 << 20, 1 << 30
 
 
 def partition_files(spark: SparkSession, path: str, schema: T.StructType, partition_columns: Sequence[str]) -> DataFrame:
@@ -74,11 +75,15 @@ class PartitionedFolder:
         wanted.select(*[col(c) for c in self.partitions], parts.alias("parts")).write.mode("overwrite").parquet(self.plan)
 
     def _put_in_place(self, plan: DataFrame) -> None:
-        """Writes the partitions of ``plan`` anew from the copy, each file by one task."""
+        """Writes the partitions of ``plan`` anew from the copy, each file by a task of its own."""
+        # Files are numbered through all partitions; the plan has one row for each partition.
+        earlier = Window.orderBy(*[col(c) for c in self.partitions]).rowsBetween(Window.unboundedPreceding, -1)
+        plan = plan.withColumn("offset", F.coalesce(F.sum("parts").over(earlier), F.lit(0)))
+        files = plan.agg(F.sum("parts")).first()[0]
         plan, same, names = _renamed(plan, self.partitions)
         rows = self.spark.read.schema(self.schema).parquet(self.copy).join(F.broadcast(plan), same)
-        dealt = rows.withColumn("parts", F.monotonically_increasing_id() % F.col("parts")).repartition(*[col(c) for c in self.partitions], "parts")
-        dealt = dealt.drop("parts", *names)
+        number = F.col("offset") + F.monotonically_increasing_id() % F.col("parts")
+        dealt = rows.withColumn("offset", number.cast("int")).repartitionById(files, "offset").drop("parts", "offset", *names)
         dealt.write.mode("overwrite").option("partitionOverwriteMode", DYNAMIC).partitionBy(*self.partitions).parquet(self.path)
 
     def _finish(self) -> None:

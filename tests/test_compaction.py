@@ -63,3 +63,14 @@ def test_large_partitions_get_several_files(folder, monkeypatch):
     finally:
         folder.spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert _rows(folder) == before
+
+
+def test_each_file_is_written_by_a_task_of_its_own(spark, tmp_path):
+    path = str(tmp_path / "out")
+    rows = spark.range(400).selectExpr("CAST(id AS STRING) AS name", "CAST(id % 40 AS STRING) AS dept")
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").partitionBy("dept").parquet(path)
+    PartitionedFolder(spark, path, rows.schema, ["dept"]).compact()
+    # Spark names a file after the task that wrote it.
+    tasks = [file.name.split("-")[1] for file in Path(path).glob("dept=*/*.parquet")]
+    assert len(tasks) == len(set(tasks)) == 40
