@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from qualitygate.plans.multi_run import check_paths, configuration_problems, run_targets, source_columns_table
+from qualitygate.plans import quality_run
 from qualitygate.plans.quality_run import DUPLICATE, NON_DUPLICATE, STATUS, run_quality
 from qualitygate.sources.parquet import register_external_table
 from qualitygate.spec import RuleSet, RuleSetError, Target
@@ -182,3 +183,17 @@ def test_nothing_stays_cached(spark, records, root):
     result = run(spark, records, root, keep_status=True)
     assert {r["department"] for r in result.plan.status.collect()} == {"Sales", "", "HR"}
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_non_duplicate_records_are_not_shuffled_again(spark, records, root, monkeypatch):
+    plans, write = {}, quality_run.write_partitioned
+
+    def noted(df, path, *args, **options):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(quality_run, "write_partitioned", noted)
+    result = run(spark, records, root)
+    assert "Exchange" in plans["status"] and "Exchange" not in plans["non_duplicate"]
+    names = result.read(spark, "non_duplicate").columns
+    assert sorted(map(str, result.read(spark, "status").select(*names).collect())) == sorted(map(str, result.read(spark, "non_duplicate").collect()))

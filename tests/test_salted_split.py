@@ -53,6 +53,16 @@ def test_records_and_slice_statistics_share_one_exchange(spark):
     assert len(record_exchanges) == 1
 
 
+def test_only_hot_keys_are_joined(spark):
+    df = spark.createDataFrame([(str(i % 7), str(i)) for i in range(200)], "id string, v string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = SaltedSplit(df, ["id"]).sides()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=ROWS)
 def test_salted_split_matches_brute_force(spark, rows):
