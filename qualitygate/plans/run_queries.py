@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitygate.functions.records import RUN_DATE_COLUMN, stamp_run_date
+from qualitygate.functions.records import RUN_DATE_COLUMN, record_digest, stamp_run_date
 from qualitygate.functions.rules import col
 from qualitygate.operators import duplicates as D
 from qualitygate.operators.validate import validate_pass_fail
@@ -181,11 +181,33 @@ def partition_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def unmatched(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """One row, ``violations``: how many rows of either side have no equal row on the other; rows may repeat."""
+    digest = F.substring(record_digest(columns), 1, 16).alias("digest")
+    both = left.select(digest, F.lit(1).alias("side")).unionAll(right.select(digest, F.lit(-1).alias("side")))
+    return both.groupBy("digest").agg(F.abs(F.sum("side")).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
+
+
+def uncovered(sides: DataFrame, records: DataFrame, fields: list[str], partition: str) -> DataFrame:
+    """One row, ``violations``: how far the rows of ``sides`` are from holding each distinct one of ``records`` once.
+
+    ``sides`` was read back, so an empty ``partition`` value is NULL there.  Two records
+    that differ only in that give two equal rows.
+    """
+    digest = F.substring(record_digest(fields), 1, 16).alias("digest")
+    empty = F.coalesce(col(partition) == "", F.lit(False))
+    # One bit for each of the two forms that a record can have.
+    found = records.withColumn("form", F.when(empty, 2).otherwise(1)).withColumn(partition, F.when(~empty, col(partition)))
+    both = sides.select(digest, F.lit(1).alias("written"), F.lit(0).alias("form")).unionAll(found.select(digest, F.lit(0), "form"))
+    n = F.abs(F.sum("written") - F.bit_count(F.bit_or("form"))).alias("n")
+    return both.groupBy("digest").agg(n).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
+
+
 def output_consistency_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Checks of an employee run's three written outputs against each other and the input.
 
-    Every check is an aggregation or a key join over the read-back outputs; the
-    six one-row results are unioned.
+    Every check is an aggregation or a key join over the read-back outputs, and
+    records are compared by digests; the six one-row results are unioned.
     """
     result = employee_run(spark, sf_dir)
     rules = employee_rules(spark, sf_dir)
@@ -194,9 +216,7 @@ def output_consistency_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     nondup = result.read(spark, NON_DUPLICATE)
     rec = FIELDS + [RUN_DATE_COLUMN]
 
-    status_recs = status.select(*rec)
-    mismatch = status_recs.exceptAll(nondup.select(*rec)).unionByName(nondup.select(*rec).exceptAll(status_recs))
-    c1 = mismatch.agg(F.count(F.lit(1)).alias("violations"))
+    c1 = unmatched(status, nondup, rec)
 
     both = (
         nondup.where(F.col("id").isNotNull()).select("id").distinct()
@@ -204,15 +224,8 @@ def output_consistency_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     c2 = both.agg(F.count(F.lit(1)).alias("violations"))
 
-    distinct = D.distinct_records(employee_records(spark, sf_dir), FIELDS)
     sides = nondup.select(*FIELDS).unionByName(dup.select(*FIELDS))
-    # Partition values '' read back as NULL; compare the input the same way.
-    part_cols = [c for c in EMPLOYEE_PARTITIONS if c in FIELDS]
-    normalized = distinct.select(
-        *[F.when(col(f) == "", F.lit(None)).otherwise(col(f)).alias(f) if f in part_cols else col(f) for f in FIELDS]
-    )
-    diff = sides.exceptAll(normalized).unionByName(normalized.exceptAll(sides))
-    c3 = diff.agg(F.count(F.lit(1)).alias("violations"))
+    c3 = uncovered(sides, employee_records(spark, sf_dir), FIELDS, "department")
 
     verdict_cols = [f.verdict_column for f in rules.enabled]
     reason_cols = [f.reason_column for f in rules.enabled]

@@ -19,11 +19,11 @@ from __future__ import annotations
 
 from typing import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from qualitygate.functions.records import RUN_DATE_COLUMN, record_struct
+from qualitygate.functions.records import RUN_DATE_COLUMN, record_digest, record_struct
 from qualitygate.functions.rules import any_invalid, col
 from qualitygate.operators import duplicates as D
 from qualitygate.operators.skew import hot_split_join
@@ -41,11 +41,6 @@ def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _digest(columns: Sequence[str]) -> Column:
-    """A binary digest by which rows are equal exactly if all ``columns`` are; NULL equals NULL."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[col(c) for c in columns])), 256))
-
-
 class BatchSink:
     """Rows written by micro-batches, each in its own folder under ``root/name``."""
 
@@ -78,7 +73,7 @@ class FirstSeen:
         first = batch.groupBy(*[col(k) for k in self.keys]).agg(F.min(F.struct(*[col(c) for c in [*self.order, *rest]])).alias("__row"))
         rows = first.select(*[col(k) for k in self.keys], *[F.col("__row").getField(c).alias(c) for c in [*self.order, *rest] if c not in self.keys])
         seen = self.sink.read(batch.sparkSession, before=batch_id).select("digest")
-        return self.sink.write(rows.withColumn("digest", _digest(self.keys)).join(seen, "digest", "left_anti"), batch_id)
+        return self.sink.write(rows.withColumn("digest", record_digest(self.keys)).join(seen, "digest", "left_anti"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.sink.read(spark).select(*[col(c) for c in self.columns])
@@ -148,7 +143,7 @@ class RecordStream:
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
         new = self.records.add(batch, batch_id).select("landed_at", *D.group_key_columns(self.keys), record_struct(self.fields).alias("record"))
-        states = self.states.write(self._changed_states(new.withColumn("key", _digest(self.group)), batch_id), batch_id)
+        states = self.states.write(self._changed_states(new.withColumn("key", record_digest(self.group)), batch_id), batch_id)
         second = states.where(col(self.group[0]).isNotNull() & (F.col("earlier_versions") < 2) & (F.col("versions") > 1))
         self.alerts.write(second.select(*[col(g).alias(k) for g, k in zip(self.group, self.keys)], F.col("times")[1].alias("conflict_at")), batch_id)
         if self.rule_set:
