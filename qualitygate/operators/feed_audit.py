@@ -8,9 +8,10 @@ never concentrates its raw rows in one task.  Joins between per-key tables use
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qualitygate.functions.rules import NO, any_invalid, col, rule, verdict
@@ -19,6 +20,8 @@ from qualitygate.operators.skew import hot_split_join
 from qualitygate.spec import RuleSet
 
 PLACEHOLDER_ID = "0"
+# Flags that one long holds; its sign bit stays free.
+WORD_BITS = 63
 
 
 def daily_quality_trend(
@@ -202,10 +205,14 @@ def rule_failures_by_file(df: DataFrame, rule_set: RuleSet) -> DataFrame:
     """
     fields = rule_set.enabled
     checks = [(f, r) for f in fields for r in f.rules]
-    fails = [F.max(F.coalesce(~rule(r, col(f.name)), F.lit(False)).cast("long")).alias(f"__f{i}") for i, (f, r) in enumerate(checks)]
-    invalid = [F.max((verdict(col(f.name), f.rules) == NO).cast("long")).alias(f"__i{i}") for i, f in enumerate(fields)]
-    lines = df.groupBy("src_file", "line_no").agg(*fails, *invalid)
-    sums = [F.sum(c).alias(c) for c in lines.columns[2:]]
+    flags = {f"__f{i}": F.coalesce(~rule(r, col(f.name)), F.lit(False)) for i, (f, r) in enumerate(checks)}
+    flags |= {f"__i{i}": verdict(col(f.name), f.rules) == NO for i, f in enumerate(fields)}
+    # One bit for each flag keeps a line's row small, as there are as many of them as lines.
+    names = list(flags)
+    words = {f"__w{n // WORD_BITS}": names[n : n + WORD_BITS] for n in range(0, len(names), WORD_BITS)}
+    bits = [F.bit_or(reduce(Column.bitwiseOR, [F.when(flags[c], F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, c in enumerate(own)])).alias(w) for w, own in words.items()]
+    lines = df.groupBy("src_file", "line_no").agg(*bits)
+    sums = [F.sum(F.getbit(w, F.lit(i))).alias(c) for w, own in words.items() for i, c in enumerate(own)]
     files = lines.groupBy("src_file").agg(F.count(F.lit(1)).alias("lines"), *sums)
     rows = [
         F.struct(F.lit(f.name).alias("field_name"), F.lit(r).alias("rule_name"), F.col("lines"), F.col(f"__f{i}").alias("failed"), F.col(f"__i{fields.index(f)}").alias("invalid_lines"))
