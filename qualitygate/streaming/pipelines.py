@@ -19,7 +19,8 @@ from __future__ import annotations
 
 from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +29,7 @@ from qualitygate.functions.rules import any_invalid, col
 from qualitygate.operators import duplicates as D
 from qualitygate.operators.skew import hot_split_join
 from qualitygate.operators.validate import validate_table
-from qualitygate.sources.parquet import write_partitioned
+from qualitygate.sources.parquet import clustered_by, write_partitioned
 from qualitygate.sources.snapshots import complete_versions
 from qualitygate.spec import RuleSet
 from qualitygate.streaming.landing import landing_stream, run_until_caught_up
@@ -41,6 +42,11 @@ def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _short(digest: Column) -> Column:
+    """The first 16 bytes of a digest, which still tell all rows apart."""
+    return F.substring(digest, 1, 16)
+
+
 class BatchSink:
     """Rows written by micro-batches, each in its own folder under ``root/name``."""
 
@@ -69,11 +75,12 @@ class FirstSeen:
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Writes the rows whose keys no earlier batch had, and returns them."""
-        rest = [c for c in self.columns if c not in self.keys and c not in self.order]
-        first = batch.groupBy(*[col(k) for k in self.keys]).agg(F.min(F.struct(*[col(c) for c in [*self.order, *rest]])).alias("__row"))
-        rows = first.select(*[col(k) for k in self.keys], *[F.col("__row").getField(c).alias(c) for c in [*self.order, *rest] if c not in self.keys])
-        seen = self.sink.read(batch.sparkSession, before=batch_id).select("digest")
-        return self.sink.write(rows.withColumn("digest", record_digest(self.keys)).join(seen, "digest", "left_anti"), batch_id)
+        ordered = [*self.order, *[c for c in self.columns if c not in self.order]]
+        # Grouping and the join share the digest, so the rows are shuffled once.
+        first = batch.groupBy(_short(record_digest(self.keys)).alias("digest")).agg(F.min(F.struct(*[col(c) for c in ordered])).alias("__row"))
+        seen = self.sink.read(batch.sparkSession, before=batch_id).select(_short(F.col("digest")).alias("digest"))
+        new = first.join(seen, "digest", "left_anti")
+        return self.sink.write(new.select("digest", *[F.col("__row").getField(c).alias(c) for c in self.columns]), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.sink.read(spark).select(*[col(c) for c in self.columns])
@@ -108,8 +115,8 @@ class RecordStream:
     """The quality run kept current over a landing folder.
 
     Each batch adds its new distinct records, then the changed state of their keys: the
-    number of distinct records, the smallest one and the two earliest landing times.  An
-    alert goes out in the batch in which a key gets its second record.  With a
+    number of distinct records and the two earliest landing times, and for the NULL key
+    also its smallest record, which is the unique one.  An alert goes out in the batch in which a key gets its second record.  With a
     ``rule_set``, ``status`` and ``duplicate`` are then written anew, partitioned by
     ``partition_columns``.
     """
@@ -147,13 +154,19 @@ class RecordStream:
         second = states.where(col(self.group[0]).isNotNull() & (F.col("earlier_versions") < 2) & (F.col("versions") > 1))
         self.alerts.write(second.select(*[col(g).alias(k) for g, k in zip(self.group, self.keys)], F.col("times")[1].alias("conflict_at")), batch_id)
         if self.rule_set:
-            write_partitioned(self.status(), _path(self.root, STATUS), self.partition_columns)
-            write_partitioned(self.duplicates(), _path(self.root, DUPLICATE), self.partition_columns)
+            tagged = self._tagged().persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                # Verdicts are added where the rows are written, so only the records are shuffled.
+                unique = clustered_by(self._side(tagged, unique=True), self.partition_columns)
+                write_partitioned(validate_table(unique, self.rule_set), _path(self.root, STATUS), self.partition_columns, clustered=True)
+                write_partitioned(self._side(tagged, unique=False), _path(self.root, DUPLICATE), self.partition_columns)
+            finally:
+                tagged.unpersist()
 
     def _changed_states(self, new: DataFrame, batch_id: int) -> DataFrame:
         """The state of every key with new records: what it was, and what they add."""
         names = [F.first(g).alias(g) for g in self.group]
-        added = new.groupBy("key").agg(*names, F.count(F.lit(1)).alias("versions"), F.min("record").alias("first"))
+        added = new.groupBy("key").agg(*names, F.count(F.lit(1)).alias("versions"), F.min(F.when(col(self.group[0]).isNull(), F.col("record"))).alias("first"))
         # Two times per key are enough, and Spark drops the others before it shuffles.
         place = F.row_number().over(Window.partitionBy("key").orderBy("landed_at"))
         earliest = new.select("key", "landed_at").withColumn("place", place).where("place <= 2").groupBy("key").agg(F.collect_list("landed_at").alias("times"))
@@ -177,19 +190,23 @@ class RecordStream:
         keys = self.key_states().select(*[col(g).alias(k) for g, k in zip(self.group, self.keys)], "versions")
         return self.alerts.read(self.spark).drop("batch").join(keys, self.keys)
 
+    def _tagged(self) -> DataFrame:
+        """The records so far and whether each is ``unique``: the only one of its key, or the smallest of the NULL key."""
+        records = self.records.read(self.spark).select(*[col(f) for f in self.fields], *D.group_key_columns(self.keys))
+        tagged = hot_split_join(records, self.key_states().select(*self.group, "versions", "first"), self.group, weight="versions")
+        unique = F.when(col(self.group[0]).isNull(), record_struct(self.fields).eqNullSafe(F.col("first"))).otherwise(F.col("versions") == 1)
+        return tagged.select(*[col(f) for f in self.fields], unique.alias("__unique"))
+
+    def _side(self, tagged: DataFrame, unique: bool) -> DataFrame:
+        return tagged.where(F.col("__unique") == unique).select(*[col(f) for f in self.fields], F.lit(self.run_date).alias(RUN_DATE_COLUMN))
+
     def status(self) -> DataFrame:
         """The unique records so far, with their verdicts."""
-        unique = self.key_states().where(col(self.group[0]).isNull() | (F.col("versions") == 1))
-        records = unique.select(*[F.col("first").getField(f).alias(f) for f in self.fields])
-        return validate_table(records, self.rule_set).select("*", F.lit(self.run_date).alias(RUN_DATE_COLUMN))
+        return validate_table(self._side(self._tagged(), unique=True), self.rule_set)
 
     def duplicates(self) -> DataFrame:
         """The records so far whose key has several; of the NULL key's, all but the smallest."""
-        records = self.records.read(self.spark).select(*[col(f) for f in self.fields], *D.group_key_columns(self.keys))
-        tagged = hot_split_join(records, self.key_states().select(*self.group, "versions", "first"), self.group, weight="versions")
-        null_key = col(self.group[0]).isNull()
-        surplus = (~null_key & (F.col("versions") > 1)) | (null_key & ~record_struct(self.fields).eqNullSafe(F.col("first")))
-        return tagged.where(surplus).select(*[col(f) for f in self.fields], F.lit(self.run_date).alias(RUN_DATE_COLUMN))
+        return self._side(self._tagged(), unique=False)
 
 
 def daily_quality_counts(

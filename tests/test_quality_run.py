@@ -197,3 +197,16 @@ def test_non_duplicate_records_are_not_shuffled_again(spark, records, root, monk
     assert "Exchange" in plans["status"] and "Exchange" not in plans["non_duplicate"]
     names = result.read(spark, "non_duplicate").columns
     assert sorted(map(str, result.read(spark, "status").select(*names).collect())) == sorted(map(str, result.read(spark, "non_duplicate").collect()))
+
+
+def test_only_records_are_shuffled_for_the_status_output(spark, records, root, monkeypatch):
+    plans, write = {}, quality_run.write_partitioned
+
+    def noted(df, path, *args, **options):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(quality_run, "write_partitioned", noted)
+    run(spark, records, root)
+    above, below = plans["status"].split("RebalancePartitions")
+    assert "name_isValid" in above and "name_isValid" not in below

@@ -1,5 +1,7 @@
 """Rule truth table, verdict and reason columns, and plan shape of validation."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +121,13 @@ def test_rule_set_from_json_layout():
     rs = RuleSet.from_json(text, "employee")
     assert [f.name for f in rs.enabled] == ["id"]
     assert rs.problems(["id"]) == []
+
+
+def test_verdicts_of_many_fields_are_compiled(spark):
+    fields = [f"f{i}" for i in range(12)]
+    df = spark.createDataFrame([("x",) * 12], ", ".join(f"{f} string" for f in fields)).select(*fields)
+    plan = validate_table(df, RuleSet.uniform("t", fields))._jdf.queryExecution().executedPlan()
+    code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(plan)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    # The JVM never compiles a method of more than 8000 bytes.
+    assert sizes and max(sizes) < 8000
