@@ -99,9 +99,13 @@ class VersionHistory:
         paths = [path for number, path in complete_versions(self.spark, self.batches, "batch") if number > after]
         return self.spark.read.schema(self.state_schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.state_schema)
 
-    def states(self) -> DataFrame:
-        """Every key's states, as ``daily_states`` over all lines applied so far gives them."""
-        return self._states().groupBy("key", DATE).agg(F.max("line").alias("line"))
+    def states(self, keys: DataFrame | None = None) -> DataFrame:
+        """The states of every key, or of those in ``keys``, as ``daily_states`` over all lines applied so far gives them.
+
+        They lie together by key, so whatever follows per key moves them no further.
+        """
+        found = self._states() if keys is None else self._states().join(keys, "key", "left_semi")
+        return found.repartition("key").groupBy("key", DATE).agg(F.max("line").alias("line"))
 
     def read(self) -> DataFrame:
         """The versions after the last landing; empty before the first."""
@@ -121,6 +125,6 @@ class VersionHistory:
         if not batches or batches[-1][0] == included:
             return
         changed = self._states(after=included).select("key").distinct()
-        anew = record_versions(self.states().join(changed, "key", "left_semi"), self.fields)
+        anew = record_versions(self.states(changed), self.fields)
         kept = self.read().join(changed.withColumnRenamed("key", self.key), self.key, "left_anti").select(*anew.columns)
         kept.unionByName(anew).write.mode("overwrite").parquet(f"{self.tables}/v={batches[-1][0]:08d}")

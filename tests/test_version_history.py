@@ -5,7 +5,7 @@ import itertools
 
 import pytest
 
-from qualitygate.operators.version_history import VersionHistory, defect_episodes
+from qualitygate.operators.version_history import VersionHistory, defect_episodes, record_versions
 from qualitygate.spec import RuleSet
 
 FIELDS = ["id", "name"]
@@ -56,3 +56,10 @@ def test_a_stop_between_states_and_versions(spark, lines, tmp_path, monkeypatch)
         history.apply(lines.where("src_file IN ('f2', 'f3')"))
     history.apply(lines.where("src_file IN ('f5', 'f6')"))
     assert {tuple(r) for r in history.read().collect()} == _versions()
+
+
+def test_stored_states_are_shuffled_once_for_their_versions(spark, lines, tmp_path):
+    history = VersionHistory(spark, str(tmp_path / "h"), FIELDS, not_keys=["0"])
+    history.apply(lines)
+    plan = record_versions(history.states(), FIELDS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
