@@ -140,7 +140,7 @@ class RecordStream:
         names = [T.StructField(g, schema[k].dataType) for g, k in zip(self.group, keys)]
         counts = [T.StructField("versions", T.LongType()), T.StructField("earlier_versions", T.LongType())]
         state = [T.StructField("first", _selected(schema, fields)), T.StructField("times", T.ArrayType(T.TimestampType()))]
-        self.states = BatchSink(out_root, KEYS, T.StructType([T.StructField("key", T.BinaryType()), *names, *counts, *state]))
+        self.states = BatchSink(out_root, KEYS, T.StructType([*names, *counts, *state]))
         self.alerts = BatchSink(out_root, ALERTS, T.StructType([*[schema[k] for k in keys], T.StructField("conflict_at", T.TimestampType())]))
 
     def run(self, landing: str, files_per_batch: int | None = None) -> None:
@@ -150,7 +150,7 @@ class RecordStream:
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
         new = self.records.add(batch, batch_id).select("landed_at", *D.group_key_columns(self.keys), record_struct(self.fields).alias("record"))
-        states = self.states.write(self._changed_states(new.withColumn("key", record_digest(self.group)), batch_id), batch_id)
+        states = self.states.write(self._changed_states(new, batch_id), batch_id)
         second = states.where(col(self.group[0]).isNotNull() & (F.col("earlier_versions") < 2) & (F.col("versions") > 1))
         self.alerts.write(second.select(*[col(g).alias(k) for g, k in zip(self.group, self.keys)], F.col("times")[1].alias("conflict_at")), batch_id)
         if self.rule_set:
@@ -165,25 +165,27 @@ class RecordStream:
 
     def _changed_states(self, new: DataFrame, batch_id: int) -> DataFrame:
         """The state of every key with new records: what it was, and what they add."""
-        names = [F.first(g).alias(g) for g in self.group]
-        added = new.groupBy("key").agg(*names, F.count(F.lit(1)).alias("versions"), F.min(F.when(col(self.group[0]).isNull(), F.col("record"))).alias("first"))
         # Two times per key are enough, and Spark drops the others before it shuffles.
-        place = F.row_number().over(Window.partitionBy("key").orderBy("landed_at"))
-        earliest = new.select("key", "landed_at").withColumn("place", place).where("place <= 2").groupBy("key").agg(F.collect_list("landed_at").alias("times"))
-        added = added.join(earliest, "key").withColumn("earlier_versions", F.lit(0).cast("long"))
-        known = self._latest(self.states.read(new.sparkSession, before=batch_id)).join(added.select("key"), "key", "left_semi")
-        both = added.unionByName(known.withColumn("earlier_versions", F.col("versions")))
-        times = F.slice(F.array_sort(F.flatten(F.collect_list("times"))), 1, 2).alias("times")
-        sums = [F.sum(c).alias(c) for c in ("versions", "earlier_versions")]
-        return both.groupBy("key").agg(*names, *sums, F.min("first").alias("first"), times)
-
-    def _latest(self, states: DataFrame) -> DataFrame:
-        names = [*self.group, "versions", "first", "times"]
-        return states.groupBy("key").agg(F.max_by(F.struct(*names), "batch").alias("s")).select("key", *[F.col("s").getField(n).alias(n) for n in names])
+        place = F.row_number().over(Window.partitionBy(*self.group).orderBy("landed_at"))
+        earliest = new.select(*self.group, "landed_at").withColumn("place", place).where("place <= 2").drop("place")
+        added = new.select(*self.group, F.lit(1).alias("added"), F.when(col(self.group[0]).isNull(), F.col("record")).alias("first"))
+        known = self.states.read(new.sparkSession, before=batch_id).select(*self.group, "first", F.struct("versions", "times").alias("known"), "batch")
+        # New records, their times and earlier states meet in one grouping, so each is shuffled once.
+        both = added.unionByName(earliest, allowMissingColumns=True).unionByName(known, allowMissingColumns=True)
+        both = both.groupBy(*self.group).agg(
+            F.sum("added").alias("added"), F.min("first").alias("first"), F.max_by("known", "batch").alias("known"), F.collect_list("landed_at").alias("times")
+        )
+        earlier = F.coalesce("known.versions", F.lit(0).cast("long"))
+        times = F.array_sort(F.concat(F.coalesce("known.times", F.array().cast("array<timestamp>")), "times"))
+        return both.where("added > 0").select(
+            *self.group, (earlier + F.col("added")).alias("versions"), earlier.alias("earlier_versions"), "first", F.slice(times, 1, 2).alias("times")
+        )
 
     def key_states(self) -> DataFrame:
-        """(key, group key columns, versions, first, times) of every key as of the last batch."""
-        return self._latest(self.states.read(self.spark))
+        """(group key columns, versions, first, times) of every key as of the last batch."""
+        names = ["versions", "first", "times"]
+        latest = self.states.read(self.spark).groupBy(*self.group).agg(F.max_by(F.struct(*names), "batch").alias("s"))
+        return latest.select(*self.group, *[F.col("s").getField(n).alias(n) for n in names])
 
     def conflict_alerts(self) -> DataFrame:
         """(keys, conflict_at, versions): all alerts so far, with the key's present number of distinct records."""

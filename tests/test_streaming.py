@@ -112,3 +112,20 @@ def test_all_outputs_are_current_after_each_batch_and_after_a_stop(spark, monkey
                     run.run(landing)
         run.run(landing)
         check(run, expected)
+
+
+def test_key_states_are_shuffled_once_with_new_records(spark, monkeypatch):
+    landing, out = tempfile.mkdtemp(prefix="qg-land-"), tempfile.mkdtemp(prefix="qg-out-")
+    plans, write = [], P.BatchSink.write
+
+    def noted(sink, rows, batch_id):
+        if sink.path.endswith(P.KEYS):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(sink, rows, batch_id)
+
+    monkeypatch.setattr(P.BatchSink, "write", noted)
+    for week in (WEEK1, WEEK2):
+        land(spark, landing, week)
+        P.RecordStream(spark, SCHEMA, FIELDS, ["id"], out).run(landing)
+    # One for the earliest times of each key, and one in which they, the records and earlier states meet.
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2, 2]
