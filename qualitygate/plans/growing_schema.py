@@ -16,8 +16,9 @@ from qualitygate.spec import RuleSet
 
 def grown_schema(schema: T.StructType, earlier: T.StructType) -> T.StructType:
     """The fields of ``schema``, then those that only ``earlier`` has; a field may not change its type."""
-    types = {f.name: f.dataType for f in schema.fields}
-    changed = [f.name for f in earlier.fields if types.get(f.name, f.dataType) != f.dataType]
+    # A stored table's types allow NULLs everywhere, which their short names leave out.
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    changed = [f.name for f in earlier.fields if types.get(f.name, f.dataType.simpleString()) != f.dataType.simpleString()]
     if changed:
         raise ValueError(f"columns changed their type: {changed}")
     return T.StructType([*schema.fields, *[f for f in earlier.fields if f.name not in types]])
