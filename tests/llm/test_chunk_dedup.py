@@ -39,6 +39,7 @@ def test_copied_passages_are_found_wherever_they_stand(spark):
     assert all(left[i] == given[i] for i in given if i % 2 == 0 or i not in found)
     shorter = [i for i in found if i % 2]
     assert all(len(given[i]) - len(left[i]) > 80 for i in shorter)
+    passages.unpersist()
 
 
 def test_overlapping_passages_stay_in_one_document(spark):
