@@ -2,6 +2,7 @@
 
 from hypothesis import HealthCheck, given, settings
 
+from qualitygate.operators.duplicates import repeated_keys_semi_join
 from qualitygate.operators.salted_split import SaltedSplit
 from test_split_properties import ROWS, brute_force_split
 
@@ -78,3 +79,19 @@ def test_zero_and_negative_zero_are_one_key(spark):
     df = spark.createDataFrame([(0.0, "a"), (-0.0, "b"), (1.0, "a")], "id double, name string")
     found = sides(SaltedSplit(df, ["id"]).sides(), ["name", "side"])
     assert found == [("a", "duplicate"), ("a", "unique"), ("b", "duplicate")]
+
+
+def test_telling_sides_apart_numbers_no_records(spark):
+    df = spark.createDataFrame([(str(i % 7), str(i)) for i in range(50)], "id string, v string")
+    plan = SaltedSplit(df, ["id"]).sides()._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" not in plan
+
+
+def test_first_and_surplus_records_share_one_exchange(spark):
+    df = spark.createDataFrame([(str(i % 7), str(i)) for i in range(50)] + [("k", "a"), (None, "b")], "id string, v string")
+    split = SaltedSplit(df, ["id"])
+    out = repeated_keys_semi_join(split.first_per_key(), split.surplus(), ["id"])
+    assert sides(out, ["id", "v"]) == [(str(i), str(min(range(i, 50, 7), key=str))) for i in range(7)]
+    final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    moved = [line for line in final.splitlines() if "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+    assert len({line.split("plan_id=")[1] for line in moved}) == 1
