@@ -7,7 +7,7 @@ import pytest
 
 from qualitygate.plans.multi_run import check_paths, configuration_problems, run_targets, source_columns_table
 from qualitygate.plans import quality_run
-from qualitygate.plans.quality_run import DUPLICATE, NON_DUPLICATE, STATUS, run_quality
+from qualitygate.plans.quality_run import DUPLICATE, NON_DUPLICATE, OUTPUTS, STATUS, run_quality
 from qualitygate.sources.parquet import register_external_table
 from qualitygate.spec import RuleSet, RuleSetError, Target
 
@@ -210,3 +210,11 @@ def test_only_records_are_shuffled_for_the_status_output(spark, records, root, m
     run(spark, records, root)
     above, below = plans["status"].split("RebalancePartitions")
     assert "name_isValid" in above and "name_isValid" not in below
+
+
+def test_a_run_counts_the_rows_that_it_writes(spark, records, root):
+    result = run(spark, records, root)
+    status = result.read(spark, STATUS)
+    invalid = status.where(" OR ".join(f"{c} = 'No'" for c in status.columns if c.endswith("_isValid"))).count()
+    assert result.counts == {name: result.read(spark, name).count() for name in OUTPUTS} | {"invalid": invalid}
+    assert run(spark, records.limit(0), f"{root}-empty").counts == dict.fromkeys([*OUTPUTS, "invalid"], 0)
