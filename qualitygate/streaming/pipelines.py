@@ -29,7 +29,7 @@ from qualitygate.functions.rules import any_invalid, col
 from qualitygate.operators import duplicates as D
 from qualitygate.operators.skew import hot_split_join
 from qualitygate.operators.validate import validate_table
-from qualitygate.sources.parquet import clustered_by, write_partitioned
+from qualitygate.sources.parquet import clustered_by, in_folder_order, write_partitioned
 from qualitygate.sources.snapshots import complete_versions
 from qualitygate.spec import RuleSet
 from qualitygate.streaming.landing import landing_stream, run_until_caught_up
@@ -156,8 +156,8 @@ class RecordStream:
         if self.rule_set:
             tagged = self._tagged().persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                # Verdicts are added where the rows are written, so only the records are shuffled.
-                unique = clustered_by(self._side(tagged, unique=True), self.partition_columns)
+                # Verdicts are added where the rows are written, so only the records are shuffled and sorted.
+                unique = in_folder_order(clustered_by(self._side(tagged, unique=True), self.partition_columns), self.partition_columns)
                 write_partitioned(validate_table(unique, self.rule_set), _path(self.root, STATUS), self.partition_columns, clustered=True)
                 write_partitioned(self._side(tagged, unique=False), _path(self.root, DUPLICATE), self.partition_columns)
             finally:
@@ -197,10 +197,10 @@ class RecordStream:
         records = self.records.read(self.spark).select(*[col(f) for f in self.fields], *D.group_key_columns(self.keys))
         tagged = hot_split_join(records, self.key_states().select(*self.group, "versions", "first"), self.group, weight="versions")
         unique = F.when(col(self.group[0]).isNull(), record_struct(self.fields).eqNullSafe(F.col("first"))).otherwise(F.col("versions") == 1)
-        return tagged.select(*[col(f) for f in self.fields], unique.alias("__unique"))
+        return tagged.select(*[col(f) for f in self.fields], F.lit(self.run_date).alias(RUN_DATE_COLUMN), unique.alias("__unique"))
 
     def _side(self, tagged: DataFrame, unique: bool) -> DataFrame:
-        return tagged.where(F.col("__unique") == unique).select(*[col(f) for f in self.fields], F.lit(self.run_date).alias(RUN_DATE_COLUMN))
+        return tagged.where(F.col("__unique") == unique).select(*[col(f) for f in self.fields], RUN_DATE_COLUMN)
 
     def status(self) -> DataFrame:
         """The unique records so far, with their verdicts."""

@@ -8,7 +8,7 @@ import pytest
 from qualitygate.plans.multi_run import check_paths, configuration_problems, run_targets, source_columns_table
 from qualitygate.plans import quality_run
 from qualitygate.plans.quality_run import DUPLICATE, NON_DUPLICATE, OUTPUTS, STATUS, run_quality
-from qualitygate.sources.parquet import register_external_table
+from qualitygate.sources.parquet import register_external_table, with_folder_values
 from qualitygate.spec import RuleSet, RuleSetError, Target
 
 ROWS = [
@@ -212,6 +212,25 @@ def test_only_records_are_shuffled_for_the_status_output(spark, records, root, m
     assert "name_isValid" in above and "name_isValid" not in below
 
 
+def test_verdicts_are_added_to_sorted_records(spark, records, root, monkeypatch):
+    plans, write = {}, quality_run.write_partitioned
+
+    def noted(df, path, parts, **options):
+        # The plan of a write into a table with the same partitions.
+        ready = with_folder_values(df, parts).select(*[c for c in df.columns if c not in parts], *parts)
+        spark.createDataFrame([], ready.schema).write.partitionBy(*parts).saveAsTable("qg_sorted_test", mode="overwrite")
+        ready.createOrReplaceTempView("qg_sorted_rows")
+        plan = spark.sql("EXPLAIN EXTENDED INSERT INTO qg_sorted_test SELECT * FROM qg_sorted_rows").first()[0]
+        plans[os.path.basename(path)] = plan.split("== Optimized Logical Plan ==")[1].split("InMemoryRelation")[0]
+        write(df, path, parts, **options)
+
+    monkeypatch.setattr(quality_run, "write_partitioned", noted)
+    run(spark, records, root)
+    spark.sql("DROP TABLE qg_sorted_test")
+    above, below = plans["status"].split("Sort [")
+    assert "name_isValid" in above.split("WriteFiles")[1] and "name_isValid" not in below
+
+
 def test_a_run_counts_the_rows_that_it_writes(spark, records, root):
     result = run(spark, records, root)
     status = result.read(spark, STATUS)
